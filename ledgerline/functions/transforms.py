@@ -268,7 +268,7 @@ def apply_transform(spec: TransformSpec, source: Typed | None, resolve: FieldRes
         return Typed(F.coalesce(s.column, literal_of_type(a[0], s.dtype, "whenNull default")), s.dtype)
     if n == "todate":
         c = _need_string(s, n)
-        return Typed(F.try_to_date(c, F.lit(a[0])) if a else F.try_to_date(c), T.DateType())
+        return Typed(F.try_to_date(c, a[0]) if a else F.try_to_date(c), T.DateType())
     if n == "totimestamp":
         c = _need_string(s, n)
         out = F.try_to_timestamp(c, F.lit(a[0])) if a else F.try_to_timestamp(c)
