@@ -263,7 +263,7 @@ def map_nested_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 MAP_NESTED_BUILD_SQL = (
-    "SELECT holder_id, struct_pack("primary" := struct_pack(address := email)) AS contact FROM account_holders"
+    "SELECT holder_id, struct_pack(\"primary\" := struct_pack(address := email)) AS contact FROM account_holders"
 )
 
 
