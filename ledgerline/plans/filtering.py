@@ -116,7 +116,7 @@ _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 FILTER_VALUES_PARSE_SQL = f"""
 WITH r AS (
   SELECT *, trim(raw, {_WS}) AS t,
-         list_transform(string_split(raw, ','), lambda x: (trim(x, {_WS}))) AS parts
+         [trim(x, {_WS}) for x in string_split(raw, ',')] AS parts
   FROM filter_requests WHERE kind IS NOT NULL
 ), e AS (
   SELECT *,
@@ -139,9 +139,9 @@ WITH r AS (
 )
 SELECT request_id, cond_no, kind, field,
   CASE WHEN kind = 'terms' AND error IS NULL THEN
-    list_filter(list_filter(list_transform(parts, lambda x: (replace(x, '*', ','))), lambda x: (x <> '')) END AS terms,
+    [y for y in [replace(x, '*', ',') for x in parts] if y <> ''] END AS terms,
   CASE WHEN kind = 'terms' AND error IS NULL THEN
-    contains(raw, ',') OR len(list_filter(list_filter(list_transform(parts, lambda x: (replace(x, '*', ','))), lambda x: (x <> ''))) > 1
+    contains(raw, ',') OR len([y for y in [replace(x, '*', ',') for x in parts] if y <> '']) > 1
   END AS is_list,
   CASE WHEN kind = 'numeric' AND error IS NULL THEN t::DOUBLE END AS number,
   CASE WHEN kind = 'dates' AND error IS NULL THEN parts[1]::DATE END AS date_from,

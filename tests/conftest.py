@@ -7,6 +7,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+
+# Python-side datetimes from collect() are rendered in the process time zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
