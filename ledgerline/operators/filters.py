@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions import values as V
 from ledgerline.operators.catalog import NUMERIC_TYPES
+from ledgerline.session import checkpoint_root
 
 RUN_MODES = ("filtered", "unfiltered")
 
@@ -205,6 +206,9 @@ def count_request_matches(
         .agg(F.count(F.lit(1)).alias("_w"))
         .withColumn("_combo", F.xxhash64(*[F.col(f"`{n}`") for n in key_cols]))
     )
+    # Read by the histogram, the day spans and the pair join: materialise once, one pass over events.
+    checkpoint_root(events.sparkSession)
+    combos = combos.checkpoint(eager=True)
     tag_map = F.create_map(*[x for n in key_cols for x in (F.lit(n), F.col(f"`{n}`"))])
     values = combos.select("_combo", "_w", tag_map.alias("_vals"))
     unpivoted = values.select("_combo", "_w", "_vals", F.explode("_vals").alias("_tag", "_key")).where(
