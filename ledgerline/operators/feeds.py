@@ -248,32 +248,101 @@ def _rule_errors(fields: Column) -> Column:
     return F.flatten(F.transform(F.col("rules"), check))
 
 
-def data_rows(framed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Data rows of accepted files: file_path, source, business_date, row_number, text, fields, errors."""
+def _compiled_checks(fields: Column, rules) -> Column:
+    """array<error> of one source's rules, as literal expressions (code-generated, regexes compiled once)."""
+    checks = []
+    for r in rules or []:
+        index, name, kind = r["column_index"], r["column"] or str(r["column_index"]), r["kind"]
+        v = _trim(F.get(fields, F.lit(index - 1)))
+        empty = F.coalesce(v == "", F.lit(True))
+        present = ~empty
+
+        def err(code: str, cond: Column, message: str) -> Column:
+            return F.when(cond, F.struct(F.lit(index).alias("column_index"), F.lit(code).alias("code"), F.lit(message).alias("message")))
+
+        if r["required"]:
+            checks.append(err("REQUIRED", empty, f"required value of {name} is empty"))
+        type_ok = F.lit(True)
+        if kind == "integer":
+            type_ok = v.rlike(INTEGER_PATTERN)
+        elif kind == "decimal":
+            type_ok = v.rlike(DECIMAL_PATTERN)
+        elif kind == "date":
+            type_ok = v.rlike(DATE_PATTERN) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
+        if kind in ("integer", "decimal", "date"):
+            checks.append(err("TYPE", present & ~type_ok, f"value of {name} is not a valid {kind}"))
+        if r["pattern"] is not None:
+            checks.append(err("PATTERN", present & ~v.rlike(f"^(?:{r['pattern']})$"), f"value of {name} does not match {r['pattern']}"))
+        if r["max_length"] is not None:
+            checks.append(err("LENGTH", present & (F.char_length(v) > r["max_length"]), f"value of {name} is longer than {r['max_length']}"))
+        if r["allowed"] is not None:
+            allowed = v.isin(*r["allowed"]) if r["allowed"] else F.lit(False)
+            checks.append(err("ALLOWED", present & ~F.coalesce(allowed, F.lit(False)), f"value of {name} is not an allowed value"))
+        if kind in ("integer", "decimal") and (r["min_value"] is not None or r["max_value"] is not None):
+            number = F.when(type_ok, v.try_cast("double"))
+            out = F.lit(False)
+            if r["min_value"] is not None:
+                out = out | (number < F.lit(float(r["min_value"])))
+            if r["max_value"] is not None:
+                out = out | (number > F.lit(float(r["max_value"])))
+            checks.append(err("RANGE", present & number.isNotNull() & F.coalesce(out, F.lit(False)), f"value of {name} is out of range"))
+    if not checks:
+        return F.array().cast(f"array<{_ERROR}>")
+    return F.array_compact(F.array(*checks)).cast(f"array<{_ERROR}>")
+
+
+def data_rows(framed: DataFrame, verdicts: DataFrame, settings=None) -> DataFrame:
+    """Data rows of accepted files: file_path, source, business_date, row_number, text, fields, errors.
+
+    ``settings`` are the rows of the source table (``source, delimiter, expected_columns, rules``);
+    given them, each source's split and rules are compiled into literal expressions.  Without them
+    the rules are read per row from the verdicts (interpreted, slower).
+    """
     accepted = verdicts.where("accepted").select(
         "file_path", "source", "business_date", "delimiter", "expected_columns", "rules"
     )
     rows = framed.where(F.col("role") == "data").join(accepted, "file_path")
-    fields = literal_split(F.col("text"), F.col("delimiter"))
-    count_ok = F.size(fields) == F.size(F.col("expected_columns"))
+    if settings:
+        fields = None
+        errors_by_source = None
+        for st in settings:
+            is_source = F.col("source") == st["source"]
+            split = F.split(F.col("text"), "\\Q" + st["delimiter"] + "\\E", -1)
+            fields = F.when(is_source, split) if fields is None else fields.when(is_source, split)
+        fields = fields.otherwise(literal_split(F.col("text"), F.col("delimiter")))
+        rows = rows.withColumn("_fields", fields)
+        f = F.col("_fields")
+        for st in settings:
+            is_source = F.col("source") == st["source"]
+            ok = F.size(f) == F.lit(len(st["expected_columns"]))
+            errs = F.when(ok, _compiled_checks(f, st["rules"]))
+            errors_by_source = F.when(is_source, errs) if errors_by_source is None else errors_by_source.when(is_source, errs)
+        rule_errors = errors_by_source.otherwise(F.lit(None).cast(f"array<{_ERROR}>"))
+        fields_col = f
+    else:
+        fields_col = literal_split(F.col("text"), F.col("delimiter"))
+        rule_errors = F.when(
+            F.size(fields_col) == F.size(F.col("expected_columns")), _rule_errors(fields_col).cast(f"array<{_ERROR}>")
+        )
+    count_ok = F.size(fields_col) == F.size(F.col("expected_columns"))
     count_error = F.array(
         F.struct(
             F.lit(0).alias("column_index"),
             F.lit("COLUMN_COUNT").alias("code"),
             F.concat(
-                F.lit("row has "), F.size(fields).cast("string"), F.lit(" fields, expected "),
+                F.lit("row has "), F.size(fields_col).cast("string"), F.lit(" fields, expected "),
                 F.size(F.col("expected_columns")).cast("string"),
             ).alias("message"),
         )
     ).cast(f"array<{_ERROR}>")
-    errors = F.when(count_ok, _rule_errors(fields).cast(f"array<{_ERROR}>")).otherwise(count_error)
+    errors = F.when(count_ok, F.coalesce(rule_errors, F.array().cast(f"array<{_ERROR}>"))).otherwise(count_error)
     return rows.select(
         "file_path",
         "source",
         "business_date",
         (F.col("nonblank_no") - 2).alias("row_number"),
         "text",
-        fields.alias("fields"),
+        fields_col.alias("fields"),
         errors.alias("errors"),
     )
 

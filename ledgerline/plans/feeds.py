@@ -54,7 +54,9 @@ def run_feeds(t: FeedTables, materialise: bool = False) -> FeedRun:
     if materialise:
         checkpoint_root(t.inbox.sparkSession)
         verdicts = verdicts.checkpoint(eager=True)
-    rows = FD.data_rows(framed, verdicts)
+    # The source table is configuration (one row per source): its rules are compiled into the plan.
+    settings = t.sources.select("source", "delimiter", "expected_columns", "rules").collect()
+    rows = FD.data_rows(framed, verdicts, settings)
     if materialise:
         rows = rows.checkpoint(eager=True)
     disp = FD.dispositions(verdicts, t.outcomes)

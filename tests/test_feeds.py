@@ -165,3 +165,14 @@ def test_clean_and_error_rows_add_up(spark, sf01):
     joined = run.verdicts.where("accepted").join(counts, "file_path", "left")
     bad = joined.where(F.coalesce("clean_rows", F.lit(0)) + F.coalesce("error_rows", F.lit(0)) != F.col("data_rows"))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_compiled_rules_equal_rules_read_per_row(spark, data_root, folder):
+    t = P.feed_tables(spark, os.path.join(data_root, folder))
+    files = P.FD.candidates(t.inbox, t.sources)
+    framed = P.FD.framed_lines(t.lines, files)
+    verdicts = P.FD.file_verdicts(framed, files)
+    settings = t.sources.select("source", "delimiter", "expected_columns", "rules").collect()
+    pick = lambda df: sorted(map(tuple, P.FD.row_errors(df).select("file_path", "row_number", "column_index", "code").collect()))
+    assert pick(P.FD.data_rows(framed, verdicts, settings)) == pick(P.FD.data_rows(framed, verdicts))
