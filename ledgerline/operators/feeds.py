@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.transforms import ASCII_WHITESPACE
-from ledgerline.operators.sequence import CHUNK_SPAN, chunk_of, chunk_window, prior_chunks
+from ledgerline.operators.sequence import CHUNK_SPAN, chunk_of, chunk_window, join_on_keys, prior_chunks
 
 REASONS = ("BAD_HEADER", "BAD_COLUMNS", "BAD_TRAILER", "COUNT_MISMATCH")
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -77,7 +77,7 @@ def framed_lines(lines: DataFrame, files: DataFrame, span: int = CHUNK_SPAN) ->
         .withColumn("nonblank_total", F.sum("_n").over(Window.partitionBy("file_path")))
         .drop("_n")
     )
-    numbered = local.join(summary, ["file_path", "_chunk"], "left")
+    numbered = join_on_keys(local, summary, ["file_path", "_chunk"])
     nb = F.col("_nb") == 1
     no = F.when(nb, F.col("_local") + F.col("_before")).cast("long")
     total = F.col("nonblank_total")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.event_ids import event_id
-from ledgerline.operators.sequence import CHUNK_SPAN, chunk_of, prior_chunks
+from ledgerline.operators.sequence import CHUNK_SPAN, chunk_of, join_on_keys, prior_chunks
 
 COUNTER_SPAN = 1 << 16
 
@@ -74,7 +74,7 @@ def assign_hlc(
         .withColumn("_carry", F.max("_gmax").over(prior_chunks([publisher])))
         .select(*keys, "_offset", "_carry")
     )
-    stamped = local.join(summary, keys, "left")
+    stamped = join_on_keys(local, summary, keys)
     h = F.col("_j") + F.greatest(F.col("_run"), F.col("_carry") + F.col("_offset"))
     return (
         stamped.withColumn("_h", h)

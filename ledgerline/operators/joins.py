@@ -39,18 +39,24 @@ def salted_join(
 ) -> DataFrame:
     """``big.join(small, keys, how)`` for ``how`` in inner/left, with hot keys of ``big`` split.
 
-    ``spread_by`` picks the bucket of a hot row (default: a hash of all of ``big``'s columns); it must
-    be deterministic so that a retried task puts every row in the same bucket.
+    The hot keys are collected to the driver: at most one per shuffle partition, so the list is
+    bounded whatever the data size.  With no hot key the join is left to Spark (broadcast or
+    sort-merge, with adaptive skew handling).  ``spread_by`` picks the bucket of a hot row (default: a
+    hash of all of ``big``'s columns); it must be deterministic so that a retried task puts every row
+    in the same bucket.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     spark = big.sparkSession
     max_keys = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    hot = hot_keys(big, keys, min_hot_rows, max_keys).withColumn("_hot", F.lit(True))
+    hot_rows = hot_keys(big, keys, min_hot_rows, max_keys).collect()
+    if not hot_rows:
+        return big.join(small, list(keys), how)
+    hot = spark.createDataFrame(hot_rows, big.select(*keys).schema).withColumn("_hot", F.lit(True))
     spread = spread_by if spread_by is not None else F.xxhash64(*[F.col(c) for c in big.columns])
     big_salted = (
         big.join(F.broadcast(hot), list(keys), "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(spread, F.lit(salts))).otherwise(F.lit(0)))
+        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(spread, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
         .drop("_hot")
     )
     small_salted = (

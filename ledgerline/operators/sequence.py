@@ -23,6 +23,21 @@ from ledgerline.session import checkpoint_root
 CHUNK_SPAN = 1 << 16
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` with null-safe equality, keeping the left key columns.
+
+    A plain equi-join makes Catalyst add ``IS NOT NULL`` filters to one side only, which gives the two
+    branches of a scan-and-summary plan different subtrees, so Spark no longer reuses their common
+    shuffle.  Null-safe equality adds no filter, and the shuffle is read once.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def chunk_of(order: Column, span: int = CHUNK_SPAN) -> Column:
     """The chunk number of an integer order value."""
     return F.floor(order / F.lit(span)).cast("long")
@@ -52,7 +67,7 @@ def running_count(
         .withColumn("_before", F.coalesce(F.sum("_chunk_n").over(prior_chunks(keys)), F.lit(0)))
         .drop("_chunk_n")
     )
-    out = local.join(summary, [*keys, "_chunk"], "left")
+    out = join_on_keys(local, summary, [*keys, "_chunk"])
     return out.withColumn(name, (F.col("_local") + F.col("_before")).cast("long")).drop(
         "_chunk", "_flag", "_local", "_before"
     )
@@ -72,7 +87,7 @@ def previous_value(
         .withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")))
         .drop("_last")
     )
-    out = local.join(summary, [*keys, "_chunk"], "left")
+    out = join_on_keys(local, summary, [*keys, "_chunk"])
     return out.withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))).drop(
         "_chunk", "_lag", "_first", "_carry"
     )
@@ -99,7 +114,7 @@ def fill_down(
         "_chunk",
         *[F.last(f"_last_{i}", ignorenulls=True).over(prior).alias(f"_carry_{i}") for i in range(len(columns))],
     )
-    out = local.join(summary, [*keys, "_chunk"], "left")
+    out = join_on_keys(local, summary, [*keys, "_chunk"])
     return out.select(
         *[F.col(x) for x in df.columns if x not in columns],
         *[F.coalesce(F.col(x), F.col(f"_carry_{i}")).alias(x) for i, x in enumerate(columns)],
