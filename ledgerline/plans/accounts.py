@@ -403,7 +403,7 @@ def holder_record_mapping(spark: SparkSession, root: str) -> DataFrame:
 
 def write_holder_records(spark: SparkSession, root: str, out_path: str) -> DataFrame:
     """Write the nested records as Parquet and read them back."""
-    holder_record_mapping(spark, root).write.mode("overwrite").parquet(out_path)
+    holder_record_mapping(spark, root).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

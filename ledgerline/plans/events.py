@@ -228,7 +228,7 @@ def build_event_store(stamped: DataFrame, out_path: str) -> DataFrame:
     (
         positioned.withColumn("day", day)
         .sortWithinPartitions("day", "event_id")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("day")
         .parquet(out_path)
     )

@@ -168,12 +168,12 @@ def build_reference_data(sheet: DataFrame, out_root: str) -> DataFrame:
     maps = R.listing_maps(lines)
     pointers = R.reverse_index(lines)
     conflicts = R.alias_conflicts(pointers)
-    records.join(maps, "entity_id", "left").write.mode("overwrite").parquet(f"{out_root}/canonical")
-    pointers.write.mode("overwrite").partitionBy("alias_type").parquet(
+    records.join(maps, "entity_id", "left").write.mode("errorifexists").parquet(f"{out_root}/canonical")
+    pointers.write.mode("errorifexists").partitionBy("alias_type").parquet(
         f"{out_root}/pointers"
     )
-    R.line_records(lines).write.mode("overwrite").parquet(f"{out_root}/line_records")
-    conflicts.write.mode("overwrite").parquet(f"{out_root}/alias_conflicts")
+    R.line_records(lines).write.mode("errorifexists").parquet(f"{out_root}/line_records")
+    conflicts.write.mode("errorifexists").parquet(f"{out_root}/alias_conflicts")
 
     counts = lines.where(F.col("entity_id").isNotNull()).groupBy("entity_id").agg(
         F.count_distinct("alias_b").alias("listings"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,9 +48,6 @@ def output_root(spark: SparkSession) -> str:
 
 
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the output root for one run of one job."""
-    root = output_root(spark)
-    path = f"{root}/{name}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique folder path under the output root for one run of one job (created by the
+    first write into it)."""
+    return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex}"

@@ -7,10 +7,11 @@ Events arrive as a stream.  Each micro-batch
    backfills of stored events add nothing and never change a stored ID;
 3. stamps the rest per publisher in (``arrived_at``, ``seq``) order, starting from the publisher's last
    HLC value, with the closed form ``H[n] = max(S + n, n + max(C[k] - k for k <= n))``;
-4. writes the stamped rows, and the publishers' new last values, to folders keyed by batch ID.
+4. writes the stamped rows, and the publishers' new last values, to a new folder for this attempt of
+   the batch, and marks it committed.
 
-Step 4 overwrites a batch's own folders, and steps 2 and 3 read only earlier batches, so a batch that
-is retried after a failure or a restart gives exactly the same rows.  The per-publisher clock table
+Steps 2 and 3 read only earlier batches, and readers take one committed attempt per batch, so a batch
+that is retried after a failure or a restart gives exactly the same rows, counted once.  The per-publisher clock table
 has at most 65,536 rows (16-bit publisher IDs) and is broadcast.  No watermark is used: late and
 backfilled events are never dropped.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.event_ids import event_id
 from ledgerline.operators.hlc import COUNTER_SPAN
 from ledgerline.session import checkpoint_root
+from ledgerline.streaming.attempts import mark_committed, new_attempt, read_committed
 
 STORE_COLUMNS = ["event_id", "event_key", "publisher_id", "seq", "hlc_ms", "counter", "first_arrived_at"]
 
@@ -65,55 +67,38 @@ def stamp_from_state(events: DataFrame, clocks: DataFrame | None) -> DataFrame:
 class EventStoreMerger:
     """``foreachBatch`` handler that stamps arrivals and merges them into an event store folder.
 
-    Layout under ``root``: ``store/batch_id=N`` (stamped events) and ``clocks/batch_id=N`` (last HLC
-    value of each publisher seen in batch N).
+    Every attempt of batch N writes ``batch_id=N/attempt=<id>/store`` (stamped events) and
+    ``.../clocks`` (last HLC value of each publisher seen in the batch) under ``root``, then marks the
+    attempt committed; see :mod:`ledgerline.streaming.attempts`.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.store = f"{self.root}/store"
-        self.clocks = f"{self.root}/clocks"
-
-    @staticmethod
-    def _committed(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-        """Rows of batches ``0 .. batch_id - 1``, read by explicit folder.
-
-        Listing the root folder instead could return a cached listing that misses the batch just
-        committed; explicit folders are always listed afresh.
-        """
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        folders = []
-        for i in range(batch_id):
-            folder = f"{path}/batch_id={i}"
-            hpath = jvm.org.apache.hadoop.fs.Path(folder)
-            if hpath.getFileSystem(conf).exists(hpath):
-                folders.append(folder)
-        if not folders:
-            return None
-        return spark.read.option("basePath", path).parquet(*folders)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checkpoint_root(spark)
         arrivals = first_arrivals(batch)
-        stored = self._committed(spark, self.store, batch_id)
+        stored = read_committed(spark, self.root, "store", before=batch_id)
         if stored is not None:
             arrivals = arrivals.join(stored.select("event_key"), "event_key", "left_anti")
-        clock_rows = self._committed(spark, self.clocks, batch_id)
+        clock_rows = read_committed(spark, self.root, "clocks", before=batch_id)
         clocks = (
             clock_rows.groupBy("publisher_id").agg(F.max("last_h").alias("last_h"))
             if clock_rows is not None
             else None
         )
         stamped = stamp_from_state(arrivals, clocks).checkpoint(eager=True)
-        stamped.drop("_h").write.mode("overwrite").parquet(f"{self.store}/batch_id={batch_id}")
-        stamped.groupBy("publisher_id").agg(F.max("_h").alias("last_h")).write.mode("overwrite").parquet(
-            f"{self.clocks}/batch_id={batch_id}"
-        )
+        attempt = new_attempt(self.root, batch_id)
+        stamped.drop("_h").write.parquet(f"{attempt}/store")
+        stamped.groupBy("publisher_id").agg(F.max("_h").alias("last_h")).write.parquet(f"{attempt}/clocks")
+        mark_committed(spark, attempt)
 
     def read_store(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.store).select(*STORE_COLUMNS)
+        store = read_committed(spark, self.root, "store")
+        if store is None:
+            return spark.createDataFrame([], f"event_id string, event_key string, publisher_id int, seq long, hlc_ms long, counter int, first_arrived_at timestamp")
+        return store.select(*STORE_COLUMNS)
 
 
 def run_event_stream(

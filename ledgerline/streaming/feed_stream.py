@@ -4,10 +4,11 @@ The stream carries the inbox listing (``file_path, source, size_bytes, modified_
 arrive; a file source with ``maxFilesPerTrigger`` bounds the work per micro-batch and, reading oldest
 files first, takes the backlog before new arrivals.  Each micro-batch runs the batch ingestion of
 :mod:`ledgerline.plans.feeds` on its files, reading their lines from the landed-lines table, and writes
-every output (clean CSV, row errors, reject reports, manifest, archive, outcomes) under
-``batch_id=N`` with overwrite.  Spark's checkpoint records which listing files each batch took, so
-after a stop or crash the stream resumes where it left off, and a batch that is run again replaces
-its own outputs: no file is processed twice or skipped.
+every output (clean CSV, row errors, reject reports, manifest, archive, outcomes) into a new folder
+for this attempt of batch ``N``, marked committed at the end.  Spark's checkpoint records which
+listing files each batch took, so after a stop or crash the stream resumes where it left off; readers
+take one committed attempt per batch, so no file is counted twice or skipped, and nothing already
+written is ever deleted.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.feeds import INGEST_COLUMNS, FeedTables, ingest_batch
+from ledgerline.streaming.attempts import mark_committed, new_attempt, read_committed
 
 
 class FeedBatchIngestor:
@@ -30,12 +32,16 @@ class FeedBatchIngestor:
         listing = files.select("file_path", "source", "size_bytes", "modified_at")
         lines = self.lines.join(listing.select("file_path"), "file_path", "left_semi")
         tables = FeedTables(listing, lines, self.sources, self.outcomes)
-        out = f"{self.out_root}/batches/batch_id={batch_id}"
-        result = ingest_batch(tables, out)
-        result.write.mode("overwrite").parquet(f"{self.out_root}/outcomes/batch_id={batch_id}")
+        attempt = new_attempt(f"{self.out_root}/batches", batch_id)
+        result = ingest_batch(tables, attempt)
+        result.write.parquet(f"{attempt}/outcomes")
+        mark_committed(files.sparkSession, attempt)
 
     def read_outcomes(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.out_root}/outcomes").select(*INGEST_COLUMNS)
+        out = read_committed(spark, f"{self.out_root}/batches", "outcomes")
+        if out is None:
+            raise RuntimeError("no micro-batch has committed yet")
+        return out.select(*INGEST_COLUMNS)
 
 
 def run_feed_stream(
