@@ -221,27 +221,45 @@ def distinct_event_aliases(events: DataFrame) -> DataFrame:
     )
 
 
-def resolve_aliases(events: DataFrame, pointers: DataFrame, records: DataFrame, maps: DataFrame) -> DataFrame:
+def lookup_entity(feed: DataFrame, records: DataFrame) -> DataFrame:
+    """Each feed row with its entity's canonical record by ``entity_id`` (nulls when unknown)."""
+    return feed.join(records, "entity_id", "left")
+
+
+def resolve_aliases(
+    events: DataFrame,
+    pointers: DataFrame,
+    records: DataFrame,
+    maps: DataFrame,
+    alias_type: str = "alias_a",
+) -> DataFrame:
     """Two hops, alias -> entity -> record and listing; one row per event and owning entity.
 
-    The reference side is joined first (alias -> entity, isin, listing), so the events join it once,
-    on the alias, with hot aliases salted.
+    ``alias_type`` is ``alias_a`` or ``alias_b``: the event column looked up and the map read.  The
+    reference side is joined first (alias -> entity, isin, listing), so the events join it once, on
+    the alias, with hot aliases salted.
     """
-    owners = pointers.where(F.col("alias_type") == "alias_a").select(F.col("alias").alias("alias_a"), "entity_id")
+    if alias_type not in ("alias_a", "alias_b"):
+        raise ValueError("alias_type is alias_a or alias_b")
+    other = "alias_b" if alias_type == "alias_a" else "alias_a"
+    owners = pointers.where(F.col("alias_type") == alias_type).select(F.col("alias").alias(alias_type), "entity_id")
+    listing = F.col(f"{alias_type}_map")[F.col(alias_type)]
     resolved = (
         owners.join(records.select("entity_id", "isin"), "entity_id", "left")
-        .join(maps.select("entity_id", "alias_a_map"), "entity_id", "left")
+        .join(maps.select("entity_id", f"{alias_type}_map"), "entity_id", "left")
         .select(
-            "alias_a",
+            alias_type,
             "entity_id",
             "isin",
-            F.col("alias_a_map")[F.col("alias_a")]["other"].alias("alias_b"),
-            F.col("alias_a_map")[F.col("alias_a")]["code"].alias("market_code"),
+            listing["other"].alias(other),
+            listing["code"].alias("market_code"),
         )
     )
-    ev = distinct_event_aliases(events)
-    return salted_join(ev, resolved, ["alias_a"], "left", spread_by=F.xxhash64("event_key")).select(
-        "event_key", "alias_a", "entity_id", "isin", "alias_b", "market_code"
+    ev = events.select("event_key", alias_type).dropDuplicates(["event_key"]).select(
+        "event_key", F.btrim(F.col(alias_type), F.lit(ASCII_WHITESPACE)).alias(alias_type)
+    )
+    return salted_join(ev, resolved, [alias_type], "left", spread_by=F.xxhash64("event_key")).select(
+        "event_key", alias_type, "entity_id", "isin", other, "market_code"
     )
 
 
