@@ -196,8 +196,7 @@ def count_request_matches(
     combinations of the filtered fields, weighted by count.
     """
     ev_schema = events.schema
-    tag = lambda f, k: f"{k}:{f}"  # noqa: E731 - short key builder
-    key_cols = {tag(f, k): _event_key(F.col(f), ev_schema[f].dataType, k) for f, k in fields}
+    key_cols = {f"{k}:{f}": _event_key(F.col(f), ev_schema[f].dataType, k) for f, k in fields}
 
     # Distinct combinations of the filtered values, with their weight.
     combos = (

@@ -174,5 +174,9 @@ def test_compiled_rules_equal_rules_read_per_row(spark, data_root, folder):
     framed = P.FD.framed_lines(t.lines, files)
     verdicts = P.FD.file_verdicts(framed, files)
     settings = t.sources.select("source", "delimiter", "expected_columns", "rules").collect()
-    pick = lambda df: sorted(map(tuple, P.FD.row_errors(df).select("file_path", "row_number", "column_index", "code").collect()))
+
+    def pick(df):
+        errors = P.FD.row_errors(df).select("file_path", "row_number", "column_index", "code")
+        return sorted(map(tuple, errors.collect()))
+
     assert pick(P.FD.data_rows(framed, verdicts, settings)) == pick(P.FD.data_rows(framed, verdicts))

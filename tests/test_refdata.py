@@ -57,5 +57,7 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), ("missing", 4)], "k string, v int")
     salted = salted_join(big, small, ["k"], "left", min_hot_rows=100, salts=8)
     plain = big.join(small, ["k"], "left")
-    norm = lambda df: sorted(map(tuple, df.select("event", "k", "v").collect()))
+    def norm(df):
+        return sorted(map(tuple, df.select("event", "k", "v").collect()))
+
     assert norm(salted) == norm(plain)
