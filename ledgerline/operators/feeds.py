@@ -400,3 +400,39 @@ def publish_manifest(verdicts: DataFrame, counts: DataFrame) -> DataFrame:
         F.lit("clean").alias("out_type"),
         F.coalesce(F.col("clean_rows"), F.lit(0)).cast("long").alias("clean_rows"),
     )
+
+
+def content_digests(lines: DataFrame) -> DataFrame:
+    """Per file: ``lines`` (count), ``nonblank`` and ``digest``, a sum of 64-bit hashes of
+    (line_no, text) that is equal for files with the same lines in the same order.
+
+    The digest is an aggregate, combined map-side: no file's lines are ever gathered into one row.
+    """
+    return lines.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(_trim(F.col("text")) != "").alias("nonblank"),
+        F.sum(F.xxhash64("line_no", "text").cast("decimal(38,0)")).alias("digest"),
+    )
+
+
+def redeliveries(inbox: DataFrame, lines: DataFrame) -> DataFrame:
+    """Files whose content repeats an earlier file (by modified_at, then path) under another name.
+
+    Files without a non-blank line are left out: they carry nothing to deliver twice.
+    """
+    digests = content_digests(lines).where(F.col("nonblank") > 0)
+    files = inbox.select("file_path", "source", "modified_at").join(digests, "file_path")
+    first = F.min_by(F.struct("file_path", "modified_at"), F.struct("modified_at", "file_path"))
+    originals = files.groupBy("digest", "lines").agg(first.alias("_o"))
+    return (
+        files.join(originals, ["digest", "lines"])
+        .where(F.col("_o.file_path") != F.col("file_path"))
+        .select(
+            "file_path",
+            "source",
+            "modified_at",
+            F.col("_o.file_path").alias("original_file_path"),
+            F.col("_o.modified_at").alias("original_modified_at"),
+            "lines",
+        )
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import event_ids as E
+from ledgerline.functions.transforms import ASCII_WHITESPACE
 from ledgerline.operators import hlc as H
 from ledgerline.operators.sequence import previous_value, with_position
 from ledgerline.session import fresh_output_dir, use_utc
@@ -161,7 +162,7 @@ def publisher_ids(spark: SparkSession, root: str) -> DataFrame:
     """Publisher IDs derived from site and host name, with collisions flagged."""
     use_utc(spark)
     pubs = read_table(spark, root, "publishers")
-    host = F.lower(F.trim(F.col("host_name")))
+    host = F.lower(F.btrim(F.col("host_name"), F.lit(ASCII_WHITESPACE)))
     site = F.regexp_extract(F.col("site_code"), r"(\d+)", 1).cast("int")
     derived = site * 4096 + F.conv(F.substring(F.md5(host.cast("binary")), 1, 3), 16, 10).cast("int")
     rows = pubs.select("publisher_id", "site_code", host.alias("host"), derived.cast("int").alias("derived_id"))
@@ -172,10 +173,12 @@ def publisher_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 PUBLISHER_IDS_SQL = """
-WITH r AS (SELECT publisher_id, site_code, lower(trim(host_name)) AS host,
-                  (regexp_extract(site_code, '(\\d+)', 1)::INTEGER * 4096
-                   + ('0x' || left(md5(lower(trim(host_name))), 3))::INTEGER)::INTEGER AS derived_id
-           FROM publishers)
+WITH h AS (SELECT *, lower(trim(host_name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS host
+           FROM publishers),
+r AS (SELECT publisher_id, site_code, host,
+             (regexp_extract(site_code, '(\\d+)', 1)::INTEGER * 4096
+              + ('0x' || left(md5(host), 3))::INTEGER)::INTEGER AS derived_id
+      FROM h)
 SELECT publisher_id, site_code, host, derived_id,
        count(DISTINCT host) OVER (PARTITION BY derived_id) > 1 AS collides FROM r
 """

@@ -197,3 +197,22 @@ def ingest_batch(t: FeedTables, out_root: str) -> DataFrame:
 def feed_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
     """Validate, publish, report and archive every inbox file; one outcome row per file."""
     return ingest_batch(feed_tables(spark, root), fresh_output_dir(spark, "feed_ingest"))
+
+
+def feed_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Inbox files that re-deliver an earlier file's exact content under a new name."""
+    t = feed_tables(spark, root)
+    return FD.redeliveries(t.inbox, t.lines)
+
+
+FEED_REDELIVERIES_SQL = """
+WITH d AS (SELECT file_path, count(*) AS lines, string_agg(text, chr(10) ORDER BY line_no) AS content,
+                  count(*) FILTER (WHERE trim(text, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) <> '') AS nonblank
+           FROM feed_lines GROUP BY file_path),
+f AS (SELECT i.file_path, i.source, i.modified_at, d.lines, d.content FROM inbox_files i JOIN d USING (file_path)
+      WHERE d.nonblank > 0),
+o AS (SELECT content, lines, arg_min(file_path, (modified_at, file_path)) AS original_file_path,
+             min(modified_at) AS original_modified_at FROM f GROUP BY content, lines)
+SELECT f.file_path, f.source, f.modified_at, o.original_file_path, o.original_modified_at, f.lines
+FROM f JOIN o USING (content, lines) WHERE f.file_path <> o.original_file_path
+"""

@@ -180,3 +180,15 @@ def test_compiled_rules_equal_rules_read_per_row(spark, data_root, folder):
         return sorted(map(tuple, errors.collect()))
 
     assert pick(P.FD.data_rows(framed, verdicts, settings)) == pick(P.FD.data_rows(framed, verdicts))
+
+
+def test_redeliveries_match_exact_content_only(spark):
+    t = _tables(spark, {
+        "in/a.txt": GOOD,
+        "in/b.txt": GOOD,                        # same lines, later: a re-delivery of a
+        "in/c.txt": GOOD[::-1],                  # same lines, other order: not a re-delivery
+        "in/d.txt": ["", " "],                   # blank files are never re-deliveries
+        "in/e.txt": ["", " "],
+    })
+    got = [(r.file_path, r.original_file_path) for r in P.FD.redeliveries(t.inbox, t.lines).collect()]
+    assert got == [("in/b.txt", "in/a.txt")]
