@@ -192,25 +192,17 @@ def count_request_matches(
     terms, its number, or the days of its range clipped to the days present in the data.  The exact
     count of every condition comes from a per-key histogram of the events.  A one-condition request
     is answered from that count alone; a longer one joins the events only on its most selective
-    condition and checks the rest on the joined rows.  Events are first collapsed to their distinct
-    combinations of the filtered fields, weighted by count.
+    condition and checks the rest on the joined rows, reading each event's match keys from one map
+    of the filtered fields.
     """
     ev_schema = events.schema
     key_cols = {f"{k}:{f}": _event_key(F.col(f), ev_schema[f].dataType, k) for f, k in fields}
 
-    # Distinct combinations of the filtered values, with their weight.
-    combos = (
-        events.select(*[c.alias(name) for name, c in key_cols.items()])
-        .groupBy(*key_cols)
-        .agg(F.count(F.lit(1)).alias("_w"))
-        .withColumn("_combo", F.xxhash64(*[F.col(f"`{n}`") for n in key_cols]))
-    )
-    # Read by the histogram, the day spans and the pair join: materialise once, one pass over events.
-    checkpoint_root(events.sparkSession)
-    combos = combos.checkpoint(eager=True)
-    tag_map = F.create_map(*[x for n in key_cols for x in (F.lit(n), F.col(f"`{n}`"))])
-    values = combos.select("_combo", "_w", tag_map.alias("_vals"))
-    unpivoted = values.select("_combo", "_w", "_vals", F.explode("_vals").alias("_tag", "_key")).where(
+    # One map of match keys per event; read by the histogram, the day spans and the pair join.  Each
+    # reader scans only the filtered columns, which is cheaper than shuffling and writing every event.
+    tag_map = F.create_map(*[x for n, c in key_cols.items() for x in (F.lit(n), c)])
+    values = events.select(F.lit(1).alias("_w"), tag_map.alias("_vals"))
+    unpivoted = values.select("_w", "_vals", F.explode("_vals").alias("_tag", "_key")).where(
         F.col("_key").isNotNull()
     )
     hist = unpivoted.groupBy("_tag", "_key").agg(F.sum("_w").alias("_n"))
