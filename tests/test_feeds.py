@@ -1,5 +1,7 @@
 """Feed framing, verdicts, row checks and outputs."""
 
+# Every name, account, file and value built inside these tests is made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Filter criteria, typed filter values, field catalogs and the request matcher."""
 
+# Every name, account, file and value built inside these tests is made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """HLC stamping, event IDs and global positions."""
 
+# Every name, account, file and value built inside these tests is made up for the tests.
+
 from __future__ import annotations
 
 import random

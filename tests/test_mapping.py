@@ -1,5 +1,7 @@
 """Mapping rules and transforms on small hand-built rows."""
 
+# Every name, account, file and value built inside these tests is made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Reference data roll-ups and lookups on the sample sheet, and the salted join."""
 
+# Every name, account, file and value built inside these tests is made up for the tests.
+
 from __future__ import annotations
 
 from pyspark.sql import functions as F
