@@ -90,7 +90,8 @@ class EventStoreMerger:
         )
         stamped = stamp_from_state(arrivals, clocks).checkpoint(eager=True)
         attempt = new_attempt(self.root, batch_id)
-        stamped.drop("_h").write.parquet(f"{attempt}/store")
+        # Files sorted by ID keep the store cheap to read back in ID order.
+        stamped.drop("_h").sortWithinPartitions("event_id").write.parquet(f"{attempt}/store")
         stamped.groupBy("publisher_id").agg(F.max("_h").alias("last_h")).write.parquet(f"{attempt}/clocks")
         mark_committed(spark, attempt)
 

@@ -21,11 +21,6 @@ from ledgerline.operators.mapping import (
 )
 
 
-def _one(df):
-    rows = df.collect()
-    return rows
-
-
 def test_direct_copy_keeps_rows_and_columns(spark):
     df = spark.createDataFrame([("John", 30), ("Jane", 25)], "firstName string, age int")
     out = apply_mappings(df, [{"from": "firstName", "to": "name"}])
