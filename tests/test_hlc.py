@@ -6,6 +6,9 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from ledgerline.functions import event_ids as E
@@ -115,3 +118,17 @@ def test_event_store_files_are_in_id_order(spark, sf01, tmp_path):
     assert per_file.where("d0 <> d1").count() == 0
     days = back.select("day", F.to_date(F.timestamp_millis("hlc_ms")).alias("d")).where("day <> d")
     assert days.count() == 0
+
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(-5, 5)), min_size=1, max_size=120),
+    st.sampled_from([1, 2, 3, 8, 64]),
+)
+def test_hlc_scan_equals_loop_for_any_clocks(spark, steps, span):
+    clock, rows = {0: 10_000, 1: 10_000, 2: 50}, []
+    for seq, (pub, step) in enumerate(steps):
+        clock[pub] = max(0, clock[pub] + step)
+        rows.append((pub, seq, clock[pub]))
+    assert _stamp(spark, rows, span) == _loop(rows)
