@@ -238,6 +238,29 @@ def build_event_store(stamped: DataFrame, out_path: str) -> DataFrame:
     return positioned
 
 
+def scan_event_store(
+    spark: SparkSession,
+    store_path: str,
+    first_day: _dt.date | None = None,
+    last_day: _dt.date | None = None,
+    publisher_hex: str | None = None,
+) -> DataFrame:
+    """Read a written event store for a range of UTC days (and one publisher), in ID order.
+
+    The day bounds prune day folders; the matching ID bounds reach the Parquet reader as pushed
+    filters, and because every file is sorted by ID its row-group statistics skip the rest.
+    """
+    store = spark.read.parquet(store_path)
+    eid = F.col("event_id")
+    if first_day is not None:
+        store = store.where((F.col("day") >= F.lit(first_day)) & (eid >= E.day_bounds(first_day)[0]))
+    if last_day is not None:
+        store = store.where((F.col("day") <= F.lit(last_day)) & (eid <= E.day_bounds(last_day)[1]))
+    if publisher_hex is not None:
+        store = store.where(E.publisher_field(eid) == publisher_hex)
+    return store
+
+
 def event_store_build(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct event stamped and written to the event store in ID order."""
     extra = ("event_type", "alias_a", "quantity", "price", "currency", "trade_date")

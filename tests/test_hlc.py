@@ -132,3 +132,18 @@ def test_hlc_scan_equals_loop_for_any_clocks(spark, steps, span):
         clock[pub] = max(0, clock[pub] + step)
         rows.append((pub, seq, clock[pub]))
     assert _stamp(spark, rows, span) == _loop(rows)
+
+
+def test_store_scan_prunes_days_and_matches_id_scan(spark, sf01, tmp_path):
+    import datetime as dt
+
+    stamped = events.stamped_events(spark, sf01, ("event_type", "alias_a", "quantity", "price", "currency", "trade_date"))
+    path = str(tmp_path / "store")
+    events.build_event_store(stamped, path)
+    scan = events.scan_event_store(spark, path, events.SCAN_DAY, events.SCAN_DAY)
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "GreaterThanOrEqual(event_id" in plan
+    by_id = {r.event_key for r in events.id_time_range(spark, sf01).collect()}
+    assert {r.event_key for r in scan.select("event_key").collect()} == by_id
+    one = events.scan_event_store(spark, path, dt.date(2023, 6, 1), dt.date(2023, 6, 30), events.BUSIEST_PUBLISHER)
+    assert {r.event_key for r in one.collect()} == {r.event_key for r in events.id_publisher_range(spark, sf01).collect()}
