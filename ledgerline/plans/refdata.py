@@ -15,8 +15,13 @@ def _sheet(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "instrument_lines")
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return R.trading_lines(R.filled_sheet(_sheet(spark, root)))
+def _lines(spark: SparkSession, root: str, materialise: bool = False) -> DataFrame:
+    """The filled trading lines; ``materialise`` checkpoints them for jobs that derive several tables."""
+    lines = R.trading_lines(R.filled_sheet(_sheet(spark, root)))
+    if materialise:
+        checkpoint_root(spark)
+        lines = lines.checkpoint(eager=True)
+    return lines
 
 
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
@@ -105,19 +110,19 @@ FROM l WHERE entity_id IS NOT NULL GROUP BY entity_id, line_id
 
 def canonical_export_json(spark: SparkSession, root: str) -> DataFrame:
     """Each canonical record as one JSON document."""
-    lines = _lines(spark, root)
+    lines = _lines(spark, root, materialise=True)
     return R.export_json(R.canonical_records(lines), R.listing_maps(lines))
 
 
 def canonical_export_flat(spark: SparkSession, root: str) -> DataFrame:
     """Each canonical record flat, lists comma-joined and maps as JSON text."""
-    lines = _lines(spark, root)
+    lines = _lines(spark, root, materialise=True)
     return R.export_flat(R.canonical_records(lines), R.listing_maps(lines))
 
 
 def lookup_alias(spark: SparkSession, root: str) -> DataFrame:
     """Each trade event's alias resolved to its entity's record and listing, in two hops."""
-    lines = _lines(spark, root)
+    lines = _lines(spark, root, materialise=True)
     events = read_table(spark, root, "trade_events")
     return R.resolve_aliases(events, R.reverse_index(lines), R.canonical_records(lines), R.listing_maps(lines))
 
