@@ -67,6 +67,23 @@ def listing_maps(spark: SparkSession, root: str) -> DataFrame:
     return R.listing_maps(_lines(spark, root))
 
 
+_LISTING_VALUE = "{{'other': {other}, 'market': market, 'code': code, 'id': id, 'currency': currency, 'line_ids': line_ids}}"
+LISTING_MAPS_SQL = _FILLED_CTE + f""",
+lst AS (SELECT entity_id, alias_b, arg_min(alias_a, pos) AS a, arg_min(market, pos) AS market,
+               arg_min(market_code, pos) AS code, arg_min(market_id, pos) AS id, arg_min(currency, pos) AS currency,
+               list_sort(list_distinct(list(line_id))) AS line_ids, min(pos) AS p
+        FROM l WHERE entity_id IS NOT NULL GROUP BY entity_id, alias_b),
+bv AS (SELECT entity_id, alias_b AS k, arg_min({_LISTING_VALUE.format(other='a')}, p) AS v
+       FROM lst WHERE alias_b IS NOT NULL GROUP BY entity_id, alias_b),
+av AS (SELECT entity_id, a AS k, arg_min({_LISTING_VALUE.format(other='alias_b')}, p) AS v
+       FROM lst WHERE a IS NOT NULL GROUP BY entity_id, a),
+bm AS (SELECT entity_id, map_from_entries(list((k, v) ORDER BY k)) AS alias_b_map FROM bv GROUP BY entity_id),
+am AS (SELECT entity_id, map_from_entries(list((k, v) ORDER BY k)) AS alias_a_map FROM av GROUP BY entity_id)
+SELECT e.entity_id, bm.alias_b_map, am.alias_a_map
+FROM (SELECT DISTINCT entity_id FROM lst) e LEFT JOIN bm USING (entity_id) LEFT JOIN am USING (entity_id)
+"""
+
+
 def reverse_index(spark: SparkSession, root: str) -> DataFrame:
     """Pointers from each alias to the entity owning it."""
     return R.reverse_index(_lines(spark, root))
@@ -127,6 +144,23 @@ def lookup_alias(spark: SparkSession, root: str) -> DataFrame:
     return R.resolve_aliases(events, R.reverse_index(lines), R.canonical_records(lines), R.listing_maps(lines))
 
 
+LOOKUP_ALIAS_SQL = _FILLED_CTE + """,
+pt AS (SELECT DISTINCT alias_a, entity_id FROM l WHERE alias_a IS NOT NULL AND entity_id IS NOT NULL),
+rec AS (SELECT entity_id, min(isin) AS isin FROM l WHERE entity_id IS NOT NULL GROUP BY entity_id),
+lst AS (SELECT entity_id, alias_b, arg_min(alias_a, pos) AS first_alias_a, arg_min(market_code, pos) AS code,
+               min(pos) AS p
+        FROM l WHERE entity_id IS NOT NULL GROUP BY entity_id, alias_b),
+amap AS (SELECT entity_id, first_alias_a AS alias_a, arg_min(alias_b, p) AS alias_b, arg_min(code, p) AS market_code
+         FROM lst WHERE first_alias_a IS NOT NULL GROUP BY entity_id, first_alias_a),
+ev AS (SELECT DISTINCT event_key, trim(alias_a, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS alias_a
+       FROM trade_events)
+SELECT ev.event_key, ev.alias_a, pt.entity_id, rec.isin, amap.alias_b, amap.market_code
+FROM ev LEFT JOIN pt ON ev.alias_a = pt.alias_a
+LEFT JOIN rec ON rec.entity_id = pt.entity_id
+LEFT JOIN amap ON amap.entity_id = pt.entity_id AND amap.alias_a = ev.alias_a
+"""
+
+
 def enrich_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every trading line of each trade event's listing alias, one to many."""
     events = read_table(spark, root, "trade_events")

@@ -26,9 +26,10 @@ def _norm(value):
     if value is None:
         return None
     if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
+        value = value.asDict(recursive=False)
     if isinstance(value, dict):
-        return tuple(_norm(v) for v in value.values())
+        # Structs and maps alike: field or key -> value, independent of order.
+        return tuple(sorted(((str(k), _norm(v)) for k, v in value.items()), key=repr))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, float):
