@@ -63,3 +63,33 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
         return sorted(map(tuple, df.select("event", "k", "v").collect()))
 
     assert norm(salted) == norm(plain)
+
+
+def test_exports_carry_the_records_and_maps(spark, sf01):
+    import json
+
+    from ledgerline.plans import refdata as P
+
+    def plain(v):
+        if hasattr(v, "asDict"):
+            v = v.asDict(recursive=False)
+        if isinstance(v, dict):
+            return {k: plain(x) for k, x in v.items()}
+        if isinstance(v, list):
+            return [plain(x) for x in v]
+        return v
+
+    records = {r.entity_id: r for r in P.canonical_record(spark, sf01).collect()}
+    maps = {r.entity_id: r for r in P.listing_maps(spark, sf01).collect()}
+    docs = {r.entity_id: json.loads(r.doc) for r in P.canonical_export_json(spark, sf01).collect()}
+    assert docs.keys() == records.keys()
+    for key, doc in docs.items():
+        rec, m = records[key], maps[key]
+        assert (doc["isin"], doc["cusip"], doc["sedol"]) == (rec.isin, rec.cusip, list(rec.sedols))
+        assert (doc["alias_b_ids"], doc["alias_a_ids"]) == (list(rec.alias_b_ids), list(rec.alias_a_ids))
+        assert doc["alias_b_map"] == plain(m.alias_b_map) and doc["alias_a_map"] == plain(m.alias_a_map)
+    flat = {r.entity_id: r for r in P.canonical_export_flat(spark, sf01).collect()}
+    for key, row in flat.items():
+        rec = records[key]
+        assert row.sedol == ",".join(rec.sedols) and row.alias_a_ids == ",".join(rec.alias_a_ids)
+        assert json.loads(row.alias_b_map) == plain(maps[key].alias_b_map)
