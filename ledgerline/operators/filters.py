@@ -10,7 +10,7 @@ import datetime as _dt
 from dataclasses import dataclass
 from typing import Any, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,12 +188,13 @@ def count_request_matches(
     derived from the catalog type) and the parsed values of :func:`parse_requests`.  ``fields`` lists
     the distinct ``(field, kind)`` pairs in use, all columns of ``events``.
 
-    No request is ever paired with every event.  Each condition becomes a set of match keys: its
-    terms, its number, or the days of its range clipped to the days present in the data.  The exact
-    count of every condition comes from a per-key histogram of the events.  A one-condition request
-    is answered from that count alone; a longer one joins the events only on its most selective
-    condition and checks the rest on the joined rows, reading each event's match keys from one map
-    of the filtered fields.
+    No request is ever paired with every event.  The exact count of every condition comes from a
+    per-key histogram of the events: summed over the terms or the number of an equality condition,
+    and read from a dense per-day running total at both ends of a date range.  A one-condition
+    request is answered from that count alone; a longer one joins the events only on its most
+    selective equality condition (a date range only when it has none, then by the days of the range
+    present in the data) and checks the rest on the joined rows, reading each event's match keys from
+    one map of the filtered fields.
     """
     ev_schema = events.schema
     key_cols = {f"{k}:{f}": _event_key(F.col(f), ev_schema[f].dataType, k) for f, k in fields}
@@ -207,10 +208,7 @@ def count_request_matches(
     )
     hist = unpivoted.groupBy("_tag", "_key").agg(F.sum("_w").alias("_n"))
 
-    # Every condition's match keys.
-    day_span = unpivoted.where(F.col("_tag").startswith("dates:")).groupBy("_tag").agg(
-        F.min(F.col("_key").cast("date")).alias("_dmin"), F.max(F.col("_key").cast("date")).alias("_dmax")
-    )
+    # Every condition's exact count.  Equality conditions: the sum of the histogram over their keys.
     conds = typed_requests.withColumn("_tag", F.concat(F.col("kind"), F.lit(":"), F.col("field")))
     eq_keys = conds.where(F.col("kind") != "dates").select(
         "request_id",
@@ -224,36 +222,56 @@ def count_request_matches(
             )
         ).alias("_key"),
     )
-    date_keys = (
-        conds.where(F.col("kind") == "dates")
-        .join(day_span, "_tag", "left")
+    eq_counts = (
+        eq_keys.join(hist, ["_tag", "_key"], "left")
+        .groupBy("request_id", "cond_no")
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("_cnt"))
+    )
+    # Date ranges: a dense running total per day over the days the data spans (bounded by the
+    # calendar, not by the data), read at both ends of each range with equi-joins.
+    day_hist = hist.where(F.col("_tag").startswith("dates:")).select(
+        "_tag", F.col("_key").cast("date").alias("_day"), "_n"
+    )
+    spans = day_hist.groupBy("_tag").agg(F.min("_day").alias("_dmin"), F.max("_day").alias("_dmax"))
+    dense = (
+        spans.select("_tag", "_dmin", "_dmax", F.explode(F.sequence("_dmin", "_dmax")).alias("_day"))
+        .join(day_hist, ["_tag", "_day"], "left")
+        .withColumn(
+            "_cum",
+            F.sum(F.coalesce("_n", F.lit(0))).over(
+                Window.partitionBy("_tag").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+            ),
+        )
+        .select("_tag", "_day", "_cum")
+    )
+    date_conds = conds.where(F.col("kind") == "dates").join(spans, "_tag", "left")
+    hi = F.least("date_to", "_dmax")
+    lo = F.date_sub(F.greatest("date_from", "_dmin"), 1)
+    upper = dense.select("_tag", F.col("_day").alias("_hi"), F.col("_cum").alias("_cum_hi"))
+    lower = dense.select("_tag", F.col("_day").alias("_lo"), F.col("_cum").alias("_cum_lo"))
+    date_counts = (
+        date_conds.withColumn("_hi", hi)
+        .withColumn("_lo", lo)
+        .join(upper, ["_tag", "_hi"], "left")
+        .join(lower, ["_tag", "_lo"], "left")
         .select(
             "request_id",
             "cond_no",
-            "_tag",
-            F.explode_outer(
-                F.when(
-                    F.greatest("date_from", "_dmin") <= F.least("date_to", "_dmax"),
-                    F.sequence(F.greatest("date_from", "_dmin"), F.least("date_to", "_dmax")),
-                )
-            ).alias("_day"),
+            F.when(F.col("_hi") < F.col("_dmin"), F.lit(0))
+            .when(F.col("_lo") >= F.col("_hi"), F.lit(0))
+            .otherwise(F.coalesce("_cum_hi", F.lit(0)) - F.coalesce("_cum_lo", F.lit(0)))
+            .cast("long")
+            .alias("_cnt"),
         )
-        .where(F.col("_day").isNotNull())
-        .select("request_id", "cond_no", "_tag", F.col("_day").cast("string").alias("_key"))
-    )
-    keys = eq_keys.unionByName(date_keys)
-
-    cond_counts = (
-        keys.join(hist, ["_tag", "_key"], "left")
-        .groupBy("request_id", "cond_no")
-        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("_cnt"))
-    )
-    all_conds = conds.select("request_id", "cond_no").join(cond_counts, ["request_id", "cond_no"], "left").select(
-        "request_id", "cond_no", F.coalesce("_cnt", F.lit(0)).alias("_cnt")
     )
+    cond_counts = eq_counts.unionByName(date_counts)
+    all_conds = conds.select("request_id", "cond_no", "kind").join(
+        cond_counts, ["request_id", "cond_no"], "left"
+    ).select("request_id", "cond_no", (F.col("kind") == "dates").alias("_is_date"), F.coalesce("_cnt", F.lit(0)).alias("_cnt"))
+    # The driver is the most selective equality condition; a date range only when there is none.
     per_request = all_conds.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("_nconds"),
-        F.min_by(F.struct("cond_no", "_cnt"), F.struct("_cnt", "cond_no")).alias("_driver"),
+        F.min_by(F.struct("cond_no", "_cnt"), F.struct("_is_date", "_cnt", "cond_no")).alias("_driver"),
     )
 
     single = per_request.where(F.col("_nconds") == 1).select(
@@ -264,9 +282,25 @@ def count_request_matches(
     multi = per_request.where(F.col("_nconds") > 1).select(
         "request_id", F.col("_driver.cond_no").alias("_driver_no")
     )
-    driver_keys = keys.join(
-        multi.withColumnRenamed("_driver_no", "cond_no"), ["request_id", "cond_no"], "left_semi"
+    drivers = multi.withColumnRenamed("_driver_no", "cond_no")
+    # Day keys are built only for date-range drivers, i.e. requests made of date ranges alone.
+    date_driver_keys = (
+        date_conds.join(drivers, ["request_id", "cond_no"], "left_semi")
+        .select(
+            "request_id",
+            "cond_no",
+            "_tag",
+            F.explode_outer(
+                F.when(
+                    F.greatest("date_from", "_dmin") <= F.least("date_to", "_dmax"),
+                    F.sequence(F.greatest("date_from", "_dmin"), F.least("date_to", "_dmax")),
+                )
+            ).alias("_day"),
+        )
+        .where(F.col("_day").isNotNull())
+        .select("request_id", "cond_no", "_tag", F.col("_day").cast("string").alias("_key"))
     )
+    driver_keys = eq_keys.join(drivers, ["request_id", "cond_no"], "left_semi").unionByName(date_driver_keys)
     others = (
         conds.join(multi, "request_id")
         .where(F.col("cond_no") != F.col("_driver_no"))

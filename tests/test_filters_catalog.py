@@ -211,3 +211,42 @@ def _brute_force_matches(root: str) -> dict[int, tuple]:
 def test_filter_by_type_equals_brute_force(spark, sf01):
     got = {r.request_id: (r.valid, r.matched) for r in filtering.filter_by_type(spark, sf01).collect()}
     assert got == _brute_force_matches(sf01)
+
+
+def test_request_counts_on_date_edges(spark):
+    # Made-up events over ten days and made-up requests around the edges of that span.
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(10)]
+    rows = [(f"e{i}", days[i % 10] if i % 7 else None, "B" if i % 2 else "S", float(i % 4)) for i in range(60)]
+    events = spark.createDataFrame(rows, "event_key string, trade_date date, side string, quantity double")
+    d = dt.date
+    conds = [
+        (1, 1, "trade_date", "dates", None, None, d(2000, 1, 1), d(2100, 1, 1)),
+        (2, 1, "trade_date", "dates", None, None, d(1990, 1, 1), d(1991, 1, 1)),
+        (3, 1, "trade_date", "dates", None, None, d(2023, 12, 30), d(2024, 1, 3)),
+        (4, 1, "trade_date", "dates", None, None, d(2024, 1, 2), d(2024, 1, 8)),
+        (4, 2, "trade_date", "dates", None, None, d(2024, 1, 5), d(2024, 2, 1)),
+        (5, 1, "trade_date", "dates", None, None, d(2024, 1, 3), d(2024, 1, 6)),
+        (5, 2, "side", "terms", ["B"], None, None, None),
+        (6, 1, "quantity", "numeric", None, 2.0, None, None),
+        (6, 2, "side", "terms", ["S", "B"], None, None, None),
+        (7, 1, "trade_date", "dates", None, None, d(2024, 1, 9), d(2024, 1, 2)),
+    ]
+    typed = spark.createDataFrame(
+        conds,
+        "request_id long, cond_no int, field string, kind string, terms array<string>, number double, date_from date, date_to date",
+    )
+    fields = [("trade_date", "dates"), ("side", "terms"), ("quantity", "numeric")]
+    got = {r.request_id: r.matched for r in FL.count_request_matches(typed, events, fields).collect()}
+
+    def holds(c, e):
+        _, _, f, kind, terms, number, lo, hi = c
+        v = {"trade_date": e[1], "side": e[2], "quantity": e[3]}[f]
+        if v is None:
+            return False
+        return v in terms if kind == "terms" else v == number if kind == "numeric" else lo <= v <= hi
+
+    want = {}
+    for rid in {c[0] for c in conds}:
+        mine = [c for c in conds if c[0] == rid]
+        want[rid] = sum(1 for e in rows if all(holds(c, e) for c in mine))
+    assert got == want
