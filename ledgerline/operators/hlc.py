@@ -56,9 +56,17 @@ def distinct_events(
 
 
 def assign_hlc(
-    distinct: DataFrame, publisher: str = "publisher_id", seq: str = "seq", clock: str = "clock_ms"
+    distinct: DataFrame,
+    publisher: str = "publisher_id",
+    seq: str = "seq",
+    clock: str = "clock_ms",
+    state: str | None = None,
 ) -> DataFrame:
-    """Add ``hlc_ms`` (long) and ``counter`` (int) to one-row-per-event input with a ``_chunk`` column."""
+    """Add ``hlc_ms`` (long) and ``counter`` (int) to one-row-per-event input with a ``_chunk`` column.
+
+    ``state`` optionally names a column holding the publisher's last ``H`` from earlier events (null
+    for none): the scan then continues from it, ``H[n] = n + max(S, max(C[k] - k))``.
+    """
     keys = [publisher, "_chunk"]
     w = Window.partitionBy(*keys).orderBy(seq)
     local = (
@@ -75,7 +83,10 @@ def assign_hlc(
         .select(*keys, "_offset", "_carry")
     )
     stamped = join_on_keys(local, summary, keys)
-    h = F.col("_j") + F.greatest(F.col("_run"), F.col("_carry") + F.col("_offset"))
+    floor = F.col("_carry") + F.col("_offset")
+    if state is not None:
+        floor = F.greatest(floor, F.col(state) + F.col("_offset"))
+    h = F.col("_j") + F.greatest(F.col("_run"), floor)
     return (
         stamped.withColumn("_h", h)
         .withColumn("hlc_ms", F.shiftright("_h", 16))

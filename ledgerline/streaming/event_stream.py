@@ -6,7 +6,9 @@ Events arrive as a stream.  Each micro-batch
 2. drops keys already in the store (left-anti join against the committed batches), so replays and
    backfills of stored events add nothing and never change a stored ID;
 3. stamps the rest per publisher in (``arrived_at``, ``seq``) order, starting from the publisher's last
-   HLC value, with the closed form ``H[n] = max(S + n, n + max(C[k] - k for k <= n))``;
+   HLC value, with the closed form ``H[n] = n + max(S, max(C[k] - k for k <= n))``: arrivals are
+   ranked per publisher by a range-partitioned sort and scanned in chunks like the batch stamper, so
+   a publisher with most of a batch never lands in one task;
 4. writes the stamped rows, and the publishers' new last values, to a new folder for this attempt of
    the batch, and marks it committed.
 
@@ -22,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.event_ids import event_id
-from ledgerline.operators.hlc import COUNTER_SPAN
+from ledgerline.operators.hlc import assign_hlc
+from ledgerline.operators.sequence import CHUNK_SPAN, chunk_of
 from ledgerline.session import checkpoint_root
 from ledgerline.streaming.attempts import mark_committed, new_attempt, read_committed
 
@@ -39,26 +42,44 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
     )
 
 
-def stamp_from_state(events: DataFrame, clocks: DataFrame | None) -> DataFrame:
-    """Stamp ``events`` per publisher in arrival order, continuing from ``clocks`` (publisher_id,
-    last_h) where given."""
-    w = Window.partitionBy("publisher_id").orderBy("first_arrived_at", "seq")
-    ranked = (
-        events.withColumn("_n", F.row_number().over(w).cast("long"))
-        .withColumn("_d", F.col("clock_ms").cast("long") * F.lit(COUNTER_SPAN) - F.col("_n"))
-        .withColumn("_run", F.max("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+def rank_in_arrival_order(events: DataFrame) -> DataFrame:
+    """Add ``_n``: each event's 1-based rank within its publisher by (first_arrived_at, seq).
+
+    Computed from a range-partitioned sort and per-(partition, publisher) offsets, so a publisher
+    with most of a batch is still spread over many tasks.  The offsets table has at most one row per
+    partition plus one per publisher, so it is broadcast.
+    """
+    spark = events.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["publisher_id", "first_arrived_at", "seq"]
+    ranged = (
+        events.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    counts = ranged.groupBy("_pid", "publisher_id").agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy("publisher_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_c").over(earlier), F.lit(0))).drop("_c")
+    return (
+        ranged.join(F.broadcast(offsets), ["_pid", "publisher_id"])
+        .withColumn("_n", F.col("_before") + F.col("_mid") - F.col("_first") + 1)
+        .drop("_pid", "_mid", "_first", "_before")
     )
+
+
+def stamp_from_state(events: DataFrame, clocks: DataFrame | None, span: int = CHUNK_SPAN) -> DataFrame:
+    """Stamp ``events`` per publisher in arrival order, continuing from ``clocks`` (publisher_id,
+    last_h) where given, with the same chunked scan as the batch stamper."""
+    ranked = rank_in_arrival_order(events).withColumn("_chunk", chunk_of(F.col("_n"), span))
     if clocks is not None:
         ranked = ranked.join(F.broadcast(clocks), "publisher_id", "left")
-        h = F.greatest(F.col("_n") + F.col("_run"), F.col("last_h") + F.col("_n"))
     else:
-        h = F.col("_n") + F.col("_run")
-    out = (
-        ranked.withColumn("_h", h)
-        .withColumn("hlc_ms", F.shiftright("_h", 16))
-        .withColumn("counter", F.col("_h").bitwiseAND(F.lit(COUNTER_SPAN - 1)).cast("int"))
-    )
-    out = out.withColumn(
+        ranked = ranked.withColumn("last_h", F.lit(None).cast("long"))
+    out = assign_hlc(ranked, seq="_n", state="last_h")
+    out = out.withColumn("_h", F.shiftleft(F.col("hlc_ms"), 16) + F.col("counter")).withColumn(
         "event_id", event_id(F.col("hlc_ms"), F.col("counter"), F.col("publisher_id"), F.col("event_key"))
     )
     return out.select(*STORE_COLUMNS, "_h")

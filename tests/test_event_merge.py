@@ -35,3 +35,26 @@ def test_replays_add_nothing_and_retries_count_once(spark, tmp_path):
     # New events continue each publisher's clock: counter 2 after two events at 1000 ms.
     assert (after["EV-1-3"].hlc_ms, after["EV-1-3"].counter) == (1000, 2)
     assert (after["EV-2-2"].hlc_ms, after["EV-2-2"].counter) == (999, 1)
+
+
+def test_stream_stamping_equals_the_loop_across_chunks_and_carried_clocks(spark):
+    import random
+
+    from ledgerline.streaming.event_stream import stamp_from_state
+
+    rng = random.Random(3)
+    rows, clock = [], {1: 5000, 2: 100}
+    for i in range(400):
+        pub = 1 if rng.random() < 0.7 else 2  # publisher 1 sends most of the batch
+        clock[pub] = max(0, clock[pub] + rng.choice([0, 0, 1, -2, 3]))
+        rows.append((f"EV-{i}", pub, i, clock[pub], T0 + dt.timedelta(milliseconds=i)))
+    events = spark.createDataFrame(rows, "event_key string, publisher_id int, seq long, clock_ms long, first_arrived_at timestamp")
+    carried = {1: 5003 * 65536 + 7}  # publisher 1 continues from an earlier batch; 2 starts fresh
+    clocks = spark.createDataFrame(list(carried.items()), "publisher_id int, last_h long")
+    got = {r.event_key: (r.hlc_ms, r.counter) for r in stamp_from_state(events, clocks, span=8).collect()}
+    last, want = dict(carried), {}
+    for key, pub, _, c, _ in rows:
+        h = max(c * 65536, last[pub] + 1) if pub in last else c * 65536
+        last[pub] = h
+        want[key] = (h >> 16, h & 0xFFFF)
+    assert got == want
