@@ -102,7 +102,10 @@ class EventStoreMerger:
         arrivals = first_arrivals(batch)
         stored = read_committed(spark, self.root, "store", before=batch_id)
         if stored is not None:
-            arrivals = arrivals.join(stored.select("event_key"), "event_key", "left_anti")
+            # Stored keys that this batch repeats: the store is probed with the batch's keys (the small
+            # side, which adaptive execution can broadcast), so the store is scanned, never shuffled.
+            repeated = stored.select("event_key").join(arrivals.select("event_key"), "event_key", "left_semi")
+            arrivals = arrivals.join(repeated, "event_key", "left_anti")
         clock_rows = read_committed(spark, self.root, "clocks", before=batch_id)
         clocks = (
             clock_rows.groupBy("publisher_id").agg(F.max("last_h").alias("last_h"))
