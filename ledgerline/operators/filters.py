@@ -177,10 +177,15 @@ def _event_key(column: Column, dtype: T.DataType, kind: str) -> Column:
     return column.cast("string")
 
 
+# Request-side tables up to this many condition rows are broadcast into joins with event data.
+BROADCAST_CONDITION_ROWS = 1_000_000
+
+
 def count_request_matches(
     typed_requests: DataFrame,
     events: DataFrame,
     fields: Sequence[tuple[str, str]],
+    small_requests: bool = False,
 ) -> DataFrame:
     """Count, per valid ``filtered`` request, the events passing all of its conditions.
 
@@ -195,7 +200,14 @@ def count_request_matches(
     selective equality condition (a date range only when it has none, then by the days of the range
     present in the data) and checks the rest on the joined rows, reading each event's match keys from
     one map of the filtered fields.
+
+    ``small_requests`` (a caller's size check, see :data:`BROADCAST_CONDITION_ROWS`) broadcasts the
+    request-side tables into the joins with event data, so the event side is never shuffled for them.
     """
+
+    def req(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small_requests else df
+
     ev_schema = events.schema
     key_cols = {f"{k}:{f}": _event_key(F.col(f), ev_schema[f].dataType, k) for f, k in fields}
 
@@ -223,7 +235,7 @@ def count_request_matches(
         ).alias("_key"),
     )
     eq_counts = (
-        eq_keys.join(hist, ["_tag", "_key"], "left")
+        hist.join(req(eq_keys), ["_tag", "_key"])
         .groupBy("request_id", "cond_no")
         .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("_cnt"))
     )
@@ -318,7 +330,7 @@ def count_request_matches(
             ).alias("_rest")
         )
     )
-    pairs = driver_keys.join(unpivoted, ["_tag", "_key"]).join(others, "request_id")
+    pairs = unpivoted.join(req(driver_keys), ["_tag", "_key"]).join(req(others), "request_id")
 
     def holds(c: Column) -> Column:
         value = F.element_at(F.col("_vals"), c["_tag"])

@@ -183,7 +183,9 @@ def match_requests(requests: DataFrame, catalog: DataFrame, events: DataFrame) -
     total = events.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
     out = verdicts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
     if fields:
-        counts = FL.count_request_matches(conds, events, sorted(fields))
+        # The typed conditions are materialised, so counting them is cheap; it bounds what is broadcast.
+        small = conds.count() <= FL.BROADCAST_CONDITION_ROWS
+        counts = FL.count_request_matches(conds, events, sorted(fields), small_requests=small)
         out = out.join(counts, "request_id", "left")
     else:
         out = out.withColumn("matched", F.lit(None).cast("long"))
