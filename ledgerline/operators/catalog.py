@@ -34,7 +34,7 @@ def _entries_of(m: Column) -> Column:
 
 def _string_type(v: Column) -> Column:
     """True when the object's ``type`` is a JSON string."""
-    return F.coalesce(F.schema_of_variant(F.try_variant_get(v, "$.type", "variant")) == "STRING", F.lit(False))
+    return F.coalesce(F.to_json(F.try_variant_get(v, "$.type", "variant")).startswith('"'), F.lit(False))
 
 
 def _walk(m: Column, prefix: Column | None, depth: int) -> Column:

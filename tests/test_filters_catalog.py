@@ -142,6 +142,24 @@ def test_is_numeric(spark):
     assert [r[0] for r in df.select(C.is_numeric(df["type"])).collect()] == [True, False, False]
 
 
+def _flat(defn, prefix=""):
+    """The catalog rules walked in plain Python over a parsed definition."""
+    out = {}
+    for k, v in defn.items():
+        if not isinstance(v, dict):
+            continue
+        p = f"{prefix}{k}"
+        if isinstance(v.get("type"), str):
+            out[p] = v["type"]
+        if isinstance(v.get("properties"), dict):
+            out.update(_flat(v["properties"], p + "."))
+        if isinstance(v.get("fields"), dict):
+            for s, sv in v["fields"].items():
+                if isinstance(sv, dict) and sv.get("type") is not None:
+                    out[f"{p}.{s}"] = str(sv["type"])
+    return out
+
+
 def _brute_force_matches(root: str) -> dict[int, tuple]:
     """Each request checked against every event in Python: the obvious, slow way."""
     con = duckdb.connect()
@@ -151,22 +169,6 @@ def _brute_force_matches(root: str) -> dict[int, tuple]:
     req = con.execute(f"SELECT * FROM read_parquet('{root}/filter_requests.parquet')").fetchdf()
     cats = con.execute(f"SELECT schema_id, definition FROM read_parquet('{root}/field_catalogs.parquet')").fetchall()
 
-    def flat(defn, prefix=""):
-        out = {}
-        for k, v in defn.items():
-            if not isinstance(v, dict):
-                continue
-            p = f"{prefix}{k}"
-            if isinstance(v.get("type"), str):
-                out[p] = v["type"]
-            if isinstance(v.get("properties"), dict):
-                out.update(flat(v["properties"], p + "."))
-            if isinstance(v.get("fields"), dict):
-                for s, sv in v["fields"].items():
-                    if isinstance(sv, dict) and sv.get("type") is not None:
-                        out[f"{p}.{s}"] = str(sv["type"])
-        return out
-
     catalogs = {}
     for sid, text in cats:
         try:
@@ -174,7 +176,7 @@ def _brute_force_matches(root: str) -> dict[int, tuple]:
         except ValueError:
             continue
         if isinstance(d, dict):
-            catalogs[sid] = {p: t for p, t in flat(d).items() if t not in ("object", "nested")}
+            catalogs[sid] = {p: t for p, t in _flat(d).items() if t not in ("object", "nested")}
     result = {}
     for rid, conds in req.groupby("request_id"):
         mode = conds["run_mode"].iloc[0]
@@ -250,3 +252,21 @@ def test_request_counts_on_date_edges(spark):
         mine = [c for c in conds if c[0] == rid]
         want[rid] = sum(1 for e in rows if all(holds(c, e) for c in mine))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_catalog_flatten_equals_python_walk(spark, data_root, folder):
+    import os
+
+    root = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    want = set()
+    for sid, text in con.execute(f"SELECT schema_id, definition FROM read_parquet('{root}/field_catalogs.parquet')").fetchall():
+        try:
+            d = json.loads(text)
+        except ValueError:
+            continue
+        if isinstance(d, dict):
+            want |= {(sid, p, t) for p, t in _flat(d).items() if t not in ("object", "nested")}
+    got = {(r.schema_id, r.path, r.type) for r in filtering.catalog_flatten(spark, root).collect()}
+    assert got == want
