@@ -93,3 +93,15 @@ def test_exports_carry_the_records_and_maps(spark, sf01):
         rec = records[key]
         assert row.sedol == ",".join(rec.sedols) and row.alias_a_ids == ",".join(rec.alias_a_ids)
         assert json.loads(row.alias_b_map) == plain(maps[key].alias_b_map)
+
+
+def test_entity_lookup_and_alias_b_resolution(spark):
+    lines = R.trading_lines(R.filled_sheet(_sheet(spark)))
+    records, maps, pointers = R.canonical_records(lines), R.listing_maps(lines), R.reverse_index(lines)
+    feed = spark.createDataFrame([("f1", "E1"), ("f2", "E9")], "feed_key string, entity_id string")
+    got = {r.feed_key: r.isin for r in R.lookup_entity(feed, records).collect()}
+    assert got == {"f1": "I1", "f2": None}
+    events = spark.createDataFrame([("e1", "B5"), ("e2", "B9")], "event_key string, alias_b string")
+    rows = {r.event_key: r for r in R.resolve_aliases(events, pointers, records, maps, "alias_b").collect()}
+    assert (rows["e1"].entity_id, rows["e1"].alias_a, rows["e1"].market_code) == ("E1", "A5", "BE")
+    assert rows["e2"].entity_id is None
