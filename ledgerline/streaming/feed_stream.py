@@ -14,6 +14,7 @@ written is ever deleted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.plans.feeds import INGEST_COLUMNS, FeedTables, ingest_batch
 from ledgerline.streaming.attempts import mark_committed, new_attempt, read_committed
@@ -30,7 +31,10 @@ class FeedBatchIngestor:
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
         listing = files.select("file_path", "source", "size_bytes", "modified_at")
-        lines = self.lines.join(listing.select("file_path"), "file_path", "left_semi")
+        # The batch's file names are bounded by maxFilesPerTrigger; as a literal IN filter they reach
+        # the lines table's scan, so its statistics (or partitions) skip every other file's lines.
+        paths = sorted({r.file_path for r in listing.select("file_path").collect()})
+        lines = self.lines.where(F.col("file_path").isin(paths)) if paths else self.lines.where(F.lit(False))
         tables = FeedTables(listing, lines, self.sources, self.outcomes)
         attempt = new_attempt(f"{self.out_root}/batches", batch_id)
         result = ingest_batch(tables, attempt)
