@@ -20,7 +20,11 @@ DEFAULT_SALTS = 32
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int) -> DataFrame:
-    """Keys of ``df`` with more than ``min_rows`` rows: at most ``max_keys`` of them, heaviest first."""
+    """Keys of ``df`` with more than ``min_rows`` rows: at most ``max_keys`` of them, heaviest first.
+
+    The bound only limits which keys are salted; every other key, hot or not, still joins exactly
+    through the ordinary join (where adaptive skew handling applies).
+    """
     counts = df.where(F.coalesce(*[F.col(k).isNotNull() for k in keys])).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_rows")
     )
