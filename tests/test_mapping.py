@@ -182,6 +182,12 @@ TRANSFORM_CASES = [
     ("dateFormat:MMMM dd, yyyy", dt.date(1990, 3, 15), "March 15, 1990", "date"),
     ("toDate:dd/MM/yyyy", "03/10/2025", dt.date(2025, 10, 3), "string"),
     ("toDate:dd/MM/yyyy", "31/02/2025", None, "string"),
+    ("regexReplace:[0-9]+:#", "a1b22c", "a#b#c", "string"),
+    ("toTimestamp", "2025-10-03 14:30:45", dt.datetime(2025, 10, 3, 14, 30, 45), "string"),
+    ("toTimestamp:dd/MM/yyyy HH:mm", "03/10/2025 14:30", dt.datetime(2025, 10, 3, 14, 30), "string"),
+    ("coalesce:7", None, 7, "int"),
+    ("round:1", -2.25, -2.3, "double"),
+    ("uppercase", "straße", "STRASSE", "string"),
 ]
 
 
