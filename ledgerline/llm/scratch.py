@@ -17,10 +17,11 @@ class Scratch:
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.root, self.made = spark, fresh_output_dir(spark, name), 0
 
-    def keep(self, table: DataFrame) -> DataFrame:
+    def keep(self, table: DataFrame, by: str | None = None) -> DataFrame:
+        """Write ``table``, into one folder per value of ``by`` if given, and return it as read back."""
         self.made += 1
         path = f"{self.root}/{self.made}"
-        table.write.parquet(path)
+        table.write.parquet(path, partitionBy=by)
         kept = self.spark.read.schema(table.schema).parquet(path)
         kept.scratch_path = path
         return kept
