@@ -64,16 +64,17 @@ def train(spark: SparkSession) -> tuple[PipelineModel, dict[str, float]]:
     """The classifier, and for each family the least probability that its held-back notices reach."""
     notices = [(f, n.format(name), i) for f, names in NAMES.items() for i, n in enumerate(NOTICES) for name in names]
     others = [(NONE, s, i) for i, s in enumerate(OTHERS * 6)]
-    table = spark.createDataFrame(notices + others, "family string, paragraph string, phrasing int")
+    # A few hundred short rows: one partition spares every step of the fit a round over many tasks.
+    table = spark.createDataFrame(notices + others, "family string, paragraph string, phrasing int").coalesce(1)
     held_back = F.col("phrasing") % 4 == 3
     words = RegexTokenizer(inputCol="paragraph", outputCol="words", pattern=_WORD, gaps=False)
     stages = [words, NGram(n=2, inputCol="words", outputCol="pairs")]
     for column in ("words", "pairs"):
-        stages.append(HashingTF(inputCol=column, outputCol=f"{column}_held", numFeatures=1 << 14, binary=True))
+        stages.append(HashingTF(inputCol=column, outputCol=f"{column}_held", numFeatures=1 << 12, binary=True))
     stages += [
         VectorAssembler(inputCols=["words_held", "pairs_held"], outputCol="features"),
         StringIndexer(inputCol="family", outputCol="label", handleInvalid="keep", stringOrderType="alphabetAsc"),
-        LogisticRegression(regParam=1e-3, maxIter=60, probabilityCol="probability"),
+        LogisticRegression(regParam=1e-3, maxIter=40, probabilityCol="probability"),
     ]
     model = Pipeline(stages=stages).fit(table.where(~held_back))
     seen = classified(table.where(held_back), model).where("family = named").groupBy("family").agg(F.min("probability").alias("least"))
