@@ -104,7 +104,8 @@ def mix_sources(
         )
     )
     filled = slots.withColumnsRenamed({"source": "of", "index": "at"})
-    mixed = pieces.join(filled, F.col("source").eqNullSafe(F.col("of")) & (F.col("index") == F.col("at")))
+    # Slots come from a table of sources, which the planner takes for small; there is one per block.
+    mixed = pieces.join(filled.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("index") == F.col("at")))
     return mixed.drop("of", "at", "index"), documents.select("doc_id", "size", "source_size", "target")
 
 

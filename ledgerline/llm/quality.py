@@ -73,10 +73,11 @@ class OrdinalModel:
         return _sigmoid(score[:, None] - self.thresholds)
 
 
-def fit_ordinal(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, *, turns: int = 30, seed: int = 0) -> OrdinalModel:
+def fit_ordinal(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, *, steps: int = 3000, group: int = 64, seed: int = 0) -> OrdinalModel:
     """Fit shared weights and ordered thresholds to the features and grade (0, 1, 2) of each text.
 
-    Adaptive gradient steps over small groups of texts; small weights are drawn to zero.
+    Adaptive gradient steps over small groups of texts, as many for any number of texts; small weights are
+    drawn to zero.
     """
     levels = 2
     sizes = np.array([len(k) for k, _ in texts])
@@ -88,10 +89,10 @@ def fit_ordinal(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray,
     share = np.array([(grades > j).mean() for j in range(levels)]).clip(1e-3, 1 - 1e-3)
     thresholds = -np.log(share / (1 - share))
     random = np.random.default_rng(seed)
-    for turn in range(turns):
+    for turn in range(max(1, steps * group // len(grades))):
         order = random.permutation(len(grades))
-        for low in range(0, len(order), 256):
-            own = order[low : low + 256]
+        for low in range(0, len(order), group):
+            own = order[low : low + group]
             rows = np.repeat(np.arange(len(own)), sizes[own])
             at = np.repeat(starts[own], sizes[own]) + np.arange(len(rows)) - np.repeat(np.cumsum(sizes[own]) - sizes[own], sizes[own])
             used, inverse = np.unique(keys[at], return_inverse=True)
@@ -106,7 +107,7 @@ def fit_ordinal(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray,
             pace[used] += slopes**2
             step = 0.3 / np.sqrt(pace[used])
             moved = weights[used] + step * slopes
-            weights[used] = np.sign(moved) * np.maximum(np.abs(moved) - step * 2e-4, 0)
+            weights[used] = np.sign(moved) * np.maximum(np.abs(moved) - step * 1e-3, 0)
             inside = np.maximum(upper - lower, 1e-9)
             for j in range(levels):
                 pull = np.where(grade == j, above[:, j] * (1 - above[:, j]) / inside, 0) - np.where(grade == j + 1, above[:, j] * (1 - above[:, j]) / inside, 0)
