@@ -48,9 +48,16 @@ FieldResolver = Callable[[str], Typed]
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
+def plain_number(text: str, kind: type[int] | type[float]) -> int | float:
+    """``int(text)`` or ``float(text)``, without the digit separators that Python allows in them."""
+    if "_" in text:
+        raise ValueError(f"'{text}' is not a number")
+    return kind(text.strip())
+
+
 def _num(text: str, name: str) -> float:
     try:
-        value = float(text.strip())
+        value = plain_number(text, float)
     except ValueError as exc:
         raise TransformError(f"{name}: '{text}' is not a number") from exc
     if value != value or value in (float("inf"), float("-inf")):
@@ -60,7 +67,7 @@ def _num(text: str, name: str) -> float:
 
 def _int(text: str, name: str) -> int:
     try:
-        return int(text.strip())
+        return plain_number(text, int)
     except ValueError as exc:
         raise TransformError(f"{name}: '{text}' is not an integer") from exc
 

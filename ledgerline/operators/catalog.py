@@ -2,9 +2,8 @@
 
 Each input row holds one JSON definition: field names mapped to objects with ``type``,
 ``properties`` (child fields) and ``fields`` (sub-fields).  The flattener parses the text once into a
-VARIANT and walks it with nested higher-order functions, so every document is handled in a single
-JVM-side projection, however deep it is (up to :data:`MAX_DEPTH` levels), with no Python and no
-per-level re-scan.  Rows whose text is not a JSON object yield nothing.
+VARIANT and walks it with nested higher-order functions, :data:`LEVELS` levels in one JVM-side
+projection.  Definitions that go deeper continue in further passes until no level is left.  Rows whose text is not a JSON object yield nothing.
 """
 
 from __future__ import annotations
@@ -17,9 +16,10 @@ NUMERIC_TYPES = ("integer", "long", "double", "float", "short", "byte", "scaled_
 # Container types, left out of the flattened catalog by default.
 CONTAINER_TYPES = ("object", "nested")
 
-MAX_DEPTH = 12
+#: Levels that one projection walks.
+LEVELS = 12
 
-_ENTRY = "array<struct<path:string,type:string,sub:boolean>>"
+_ENTRY = "array<struct<path:string,type:string,sub:boolean,rest:variant>>"
 _MAP = "map<string,variant>"
 
 
@@ -37,6 +37,10 @@ def _string_type(v: Column) -> Column:
     return F.coalesce(F.to_json(F.try_variant_get(v, "$.type", "variant")).startswith('"'), F.lit(False))
 
 
+def _nothing() -> Column:
+    return F.lit(None).cast("variant").alias("rest")
+
+
 def _walk(m: Column, prefix: Column | None, depth: int) -> Column:
     """Entries of object ``m`` (and below), each level binding its path once as a lambda variable.
 
@@ -62,6 +66,7 @@ def _walk(m: Column, prefix: Column | None, depth: int) -> Column:
                     path.alias("path"),
                     F.try_variant_get(value, "$.type", "string").alias("type"),
                     F.lit(False).alias("sub"),
+                    _nothing(),
                 )
             ),
         ).otherwise(empty)
@@ -76,15 +81,23 @@ def _walk(m: Column, prefix: Column | None, depth: int) -> Column:
                 F.concat(path, F.lit("."), s["key"]).alias("path"),
                 F.try_variant_get(s["value"], "$.type", "string").alias("type"),
                 F.lit(True).alias("sub"),
+                _nothing(),
             ),
         )
         children = F.try_variant_get(value, "$.properties", _MAP)
-        if depth + 1 < MAX_DEPTH:
+        if depth + 1 < LEVELS:
             nested = _walk(children, path, depth + 1)
         else:
             nested = F.when(
                 F.coalesce(F.size(children), F.lit(0)) > 0,
-                F.raise_error(F.lit(f"field definition nested deeper than {MAX_DEPTH} levels")).cast(_ENTRY),
+                F.array(
+                    F.struct(
+                        path.alias("path"),
+                        F.lit(None).cast("string").alias("type"),
+                        F.lit(False).alias("sub"),
+                        F.try_variant_get(value, "$.properties", "variant").alias("rest"),
+                    )
+                ),
             ).otherwise(empty)
         return F.concat(own, subs, nested)
 
@@ -99,13 +112,26 @@ def flatten_definitions(
 ) -> DataFrame:
     """One row per (schema, path): ``*keys, path, type, sub`` (``sub`` marks entries under ``fields``).
 
-    Names are joined by '.', case and Unicode kept.  A path produced twice in one document keeps its
-    first definition.
+    Names are joined by '.', case and Unicode kept.  Of a key repeated in one JSON object the last value
+    counts.  A path produced twice in one document (a dotted key beside a nested one) keeps the definition
+    that comes first when each object's keys are sorted.
     """
-    root = _as_map(F.try_parse_json(F.col(definition)))
-    flat = catalogs.select(*keys, F.posexplode(_walk(root, None, 0)).alias("pos", "entry")).select(
-        *keys, "pos", "entry.path", "entry.type", "entry.sub"
-    )
+    catalogs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Only a text with that many property lists can go deeper than one projection.
+    deep = not catalogs.where(F.regexp_count(F.col(definition), F.lit('"properties"')) >= LEVELS).isEmpty()
+    level = catalogs.select(*keys, F.lit(None).cast("string").alias("above"), F.try_parse_json(F.col(definition)).alias("object"))
+    flat, turn = None, 0
+    while True:
+        above = None if turn == 0 else F.col("above")
+        walked = level.select(*keys, F.posexplode(_walk(_as_map(F.col("object")), above, 0)).alias("at", "entry")).select(
+            *keys, F.struct(F.lit(turn).alias("turn"), "at").alias("pos"), "entry.path", "entry.type", "entry.sub", "entry.rest"
+        )
+        own = walked.where(F.col("rest").isNull()).drop("rest")
+        flat = own if flat is None else flat.unionByName(own)
+        level = walked.where(F.col("rest").isNotNull()).select(*keys, F.col("path").alias("above"), F.col("rest").alias("object"))
+        turn += 1
+        if not deep or level.isEmpty():
+            break
     if not include_containers:
         flat = flat.where(~F.col("type").isin(*CONTAINER_TYPES))
     first = F.min_by(F.struct("type", "sub"), "pos")

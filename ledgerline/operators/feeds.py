@@ -98,7 +98,7 @@ def _business_date(header: Column, prefix: Column) -> Column:
     """The yyyyDDD day after ``<prefix> `` in the trimmed header, null if the header is not valid."""
     h = _trim(header)
     lead = F.concat(prefix, F.lit(" "))
-    rest = F.substring(h, F.length(lead) + 1, 1 << 20)
+    rest = F.substring(h, F.length(lead) + 1, F.length(h))
     ok = h.startswith(lead) & rest.rlike(r"^[0-9]{7}$")
     # try_cast and the null guard keep ANSI mode from failing on text that is not a day.
     year = F.when(ok, F.substring(rest, 1, 4).try_cast("int"))
@@ -112,8 +112,10 @@ def _business_date(header: Column, prefix: Column) -> Column:
 def _declared_count(trailer: Column, prefix: Column) -> Column:
     t = _trim(trailer)
     lead = F.concat(prefix, F.lit(" "))
-    rest = F.substring(t, F.length(lead) + 1, 1 << 20)
-    return F.when(t.startswith(lead) & rest.rlike(r"^[0-9]{1,18}$"), rest.try_cast("long"))
+    rest = F.substring(t, F.length(lead) + 1, F.length(t))
+    # No file holds more rows than a long can count, so a larger number is as wrong as the largest one.
+    count = F.coalesce(F.regexp_replace(rest, "^0+(?=[0-9])", "").try_cast("long"), F.lit(2**63 - 1))
+    return F.when(t.startswith(lead) & rest.rlike(r"^[0-9]+$"), count)
 
 
 def file_verdicts(framed: DataFrame, files: DataFrame) -> DataFrame:

@@ -52,6 +52,8 @@ class Criterion:
         if isinstance(config, Criterion):
             return config
         kind = config.get("type")
+        if kind in ("before", "after", "between"):
+            kind = kind.capitalize()
         if kind in ("Before", "After"):
             return Criterion(kind, config["field"], cutoff=int(config["cutoffValue"]))
         if kind == "Between":

@@ -25,7 +25,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int) -
     The bound only limits which keys are salted; every other key, hot or not, still joins exactly
     through the ordinary join (where adaptive skew handling applies).
     """
-    counts = df.where(F.coalesce(*[F.col(k).isNotNull() for k in keys])).groupBy(*keys).agg(
+    counts = df.dropna(subset=list(keys)).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_rows")
     )
     return counts.where(F.col("_rows") > min_rows).orderBy(F.desc("_rows")).limit(max_keys).select(*keys)

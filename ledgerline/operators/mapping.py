@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.transforms import (
+    plain_number,
     TransformError,
     Typed,
     apply_transform,
@@ -75,13 +76,13 @@ def constant_literal(value: Any, type_name: str | None) -> Typed:
         if isinstance(dtype, T.StringType):
             return Typed(F.lit(text), dtype)
         if isinstance(dtype, (T.IntegerType, T.LongType)):
-            number = int(text.strip())
+            number = plain_number(text, int)
             low, high = _INT_RANGE if isinstance(dtype, T.IntegerType) else _LONG_RANGE
             if not low <= number <= high:
                 raise ValueError("out of range")
             return Typed(F.lit(number).cast(dtype), dtype)
         if isinstance(dtype, (T.DoubleType, T.FloatType)):
-            return Typed(F.lit(float(text.strip())).cast(dtype), dtype)
+            return Typed(F.lit(plain_number(text, float)).cast(dtype), dtype)
         low = text.strip().lower()
         if low not in ("true", "false"):
             raise ValueError("not a boolean")

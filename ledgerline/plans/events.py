@@ -166,9 +166,9 @@ def publisher_ids(spark: SparkSession, root: str) -> DataFrame:
     site = F.regexp_extract(F.col("site_code"), r"(\d+)", 1).cast("int")
     derived = site * 4096 + F.conv(F.substring(F.md5(host.cast("binary")), 1, 3), 16, 10).cast("int")
     rows = pubs.select("publisher_id", "site_code", host.alias("host"), derived.cast("int").alias("derived_id"))
-    hosts = rows.groupBy("derived_id").agg(F.count_distinct("host").alias("_hosts"))
-    return rows.join(hosts, "derived_id").select(
-        "publisher_id", "site_code", "host", "derived_id", (F.col("_hosts") > 1).alias("collides")
+    hosts = rows.where("derived_id is not null").groupBy("derived_id").agg(F.count_distinct("host").alias("_hosts"))
+    return rows.join(hosts, "derived_id", "left").select(
+        "publisher_id", "site_code", "host", "derived_id", F.coalesce(F.col("_hosts") > 1, F.lit(False)).alias("collides")
     )
 
 

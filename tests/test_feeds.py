@@ -71,6 +71,8 @@ def test_framed_file_example(spark):
         (GOOD[:-1] + ["TRL x"], ["BAD_TRAILER"]),
         (GOOD[:-1] + ["TRL -3"], ["BAD_TRAILER"]),
         (GOOD[:-1] + ["TRL 5"], ["COUNT_MISMATCH"]),
+        (GOOD[:-1] + ["TRL 0000000000000000000004"], []),
+        (GOOD[:-1] + ["TRL 40000000000000000000000"], ["COUNT_MISMATCH"]),
         (GOOD[:-1], ["BAD_TRAILER"]),
     ],
 )

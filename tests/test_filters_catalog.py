@@ -50,9 +50,17 @@ def test_time_bound_reaches_the_parquet_scan(spark, sf01):
     assert "PushedFilters: [IsNotNull(arrived_at), LessThan(arrived_at" in plan
 
 
+def test_criterion_names_in_lower_case(spark):
+    df = spark.range(10)
+    kept = FL.apply_criteria(df, [{"type": "between", "field": "id", "startValue": 2, "endValue": 4}], "filtered")
+    assert [r.id for r in kept.collect()] == [2, 3, 4]
+    with pytest.raises(FL.FilterError):
+        FL.Criterion.of({"type": "BEFORE", "field": "id", "cutoffValue": 1})
+
+
 def test_terms_values():
-    assert V.parse_terms("f", "one,two,th*ree").values == ("one", "two", "th,ree")
-    assert V.parse_terms("f", "fir*st") == V.Terms(("fir,st",), False)
+    assert V.parse_terms("f", "oak,elm,sil*ver fir").values == ("oak", "elm", "sil,ver fir")
+    assert V.parse_terms("f", "pine*cone") == V.Terms(("pine,cone",), False)
     assert V.parse_terms("f", " one , , *two , ").values == ("one", ",two")
     with pytest.raises(V.FilterValueError, match="^Invalid value for field f$"):
         V.parse_terms("f", "   ")
@@ -61,7 +69,7 @@ def test_terms_values():
 
 
 def test_numeric_values():
-    assert [V.parse_number("f", x) for x in ("42", "  3.1415 ", "-12.34")] == [42.0, 3.1415, -12.34]
+    assert [V.parse_number("f", x) for x in ("7", "  0.625 ", "-80.5")] == [7.0, 0.625, -80.5]
     for bad in ("abc", "NaN", "1,5", "Infinity"):
         with pytest.raises(V.FilterValueError, match="^Expected a numeric value for field: f$"):
             V.parse_number("f", bad)
@@ -70,7 +78,7 @@ def test_numeric_values():
 
 
 def test_date_values():
-    assert V.parse_date_range("f", " 2024-01-01 ,  2024-12-31 ") == (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+    assert V.parse_date_range("f", " 2021-03-05 ,  2022-08-19 ") == (dt.date(2021, 3, 5), dt.date(2022, 8, 19))
     for bad in ("", "2024-01-01", "2024-01-01,2024-02-01,2024-03-01", "2024-01-01,,", "2023-02-30,2023-03-01"):
         with pytest.raises(V.FilterValueError, match="^Expected two comma-separated date values for f$"):
             V.parse_date_range("f", bad)
@@ -100,41 +108,41 @@ def test_column_parser_agrees_with_python_parser(spark):
             assert (got[i].date_from, got[i].date_to) == value
 
 
-# Made-up catalog definition in the shape of a search-index mapping.
-SAMPLE = {
-    "title": {"type": "text", "fields": {"keyword": {"type": "keyword"}}},
-    "age": {"type": "integer"},
-    "productDetails": {
-        "type": "nested",
+# A made-up catalog of a weather station's index.
+STATION = {
+    "gust": {"type": "scaled_float", "fields": {"rounded": {"type": "byte"}, "blank": {}}},
+    "site": {
         "properties": {
-            "openQuantity": {"type": "double"},
-            "sku": {"type": "keyword"},
-            "manufacturer": {
-                "type": "object",
-                "properties": {"name": {"type": "text"}, "country": {"type": "keyword"}},
-            },
-        },
+            "ridge": {"type": "geo_point"},
+            "mast": {"type": "nested", "properties": {"height": {"type": "short"}, "paint": {"type": "keyword"}}},
+            "odd": {"type": 12, "fields": {"code": {"type": 12}}},
+        }
     },
-    "notAnObject": 7,
-    "typeless": {"properties": {"x": {"type": 5}, "y": {"type": "long", "fields": {"n": {"type": 5}, "m": {}}}}},
+    "remark": "free text",
 }
 
 
-def test_catalog_flatten_sample(spark):
+def test_catalog_flatten_station(spark):
     df = spark.createDataFrame(
-        [(1, "idx", json.dumps(SAMPLE)), (2, "idx", '{"broken": '), (3, "idx", "[1, 2]")],
+        [(1, "idx", json.dumps(STATION)), (2, "idx", '{"cut off": '), (3, "idx", "[7]")],
         "schema_id long, index_name string, definition string",
     )
     got = {(r.path, r.type, r.sub) for r in C.flatten_definitions(df).collect()}
     assert got == {
-        ("title", "text", False), ("title.keyword", "keyword", True), ("age", "integer", False),
-        ("productDetails.openQuantity", "double", False), ("productDetails.sku", "keyword", False),
-        ("productDetails.manufacturer.name", "text", False),
-        ("productDetails.manufacturer.country", "keyword", False),
-        ("typeless.y", "long", False), ("typeless.y.n", "5", True),
+        ("gust", "scaled_float", False), ("gust.rounded", "byte", True), ("site.ridge", "geo_point", False),
+        ("site.mast.height", "short", False), ("site.mast.paint", "keyword", False), ("site.odd.code", "12", True),
     }
-    with_containers = {r.path for r in C.flatten_definitions(df, include_containers=True).collect()}
-    assert {"productDetails", "productDetails.manufacturer"} <= with_containers
+    assert "site.mast" in {r.path for r in C.flatten_definitions(df, include_containers=True).collect()}
+
+
+def test_catalog_of_any_depth_and_repeated_keys(spark):
+    deep = {"leaf": {"type": "long"}}
+    for level in range(40):
+        deep = {f"l{level}": {"type": "object", "properties": deep}}
+    texts = [(1, "idx", json.dumps(deep)), (2, "idx", '{"a": {"type": "text"}, "b": {"type": "byte"}, "a": {"type": "date"}}')]
+    df = spark.createDataFrame(texts, "schema_id long, index_name string, definition string")
+    got = {(r.schema_id, r.path, r.type) for r in C.flatten_definitions(df).collect()}
+    assert got == {(1, ".".join(f"l{i}" for i in reversed(range(40))) + ".leaf", "long"), (2, "a", "date"), (2, "b", "byte")}
 
 
 def test_is_numeric(spark):

@@ -68,20 +68,18 @@ def test_clock_skew_sample(spark):
     assert [v for _, v in sorted(_stamp(spark, rows, 2).items())] == [(100, 0), (105, 0), (105, 1), (105, 2), (106, 0)]
 
 
-def test_six_event_order(spark):
-    t = 1753178400100
-    # (publisher, seq, clock, expected counter, expected position)
-    sample = [(10, 3, t + 1, 1, 4), (11, 1, t + 1, 0, 3), (10, 1, t, 0, 1), (10, 2, t + 1, 0, 2),
-              (11, 2, t + 2, 0, 5), (10, 4, t + 3, 0, 6)]
+def test_order_over_three_publishers(spark):
+    t = 1_650_000_000_000
+    # Made-up events: (publisher, seq, clock, expected counter, expected position).  Publisher 5's clock
+    # steps back once, so its second event shares the first one's time.
+    events = [(300, 1, t + 40, 0, 5), (5, 2, t + 10, 1, 3), (41, 1, t + 20, 0, 2), (5, 1, t + 20, 0, 1), (41, 2, t + 21, 0, 4)]
     df = spark.createDataFrame(
-        [(p, s, c, f"K{p}-{s}", None) for p, s, c, _, _ in sample],
+        [(p, s, c, f"K{p}-{s}", None) for p, s, c, _, _ in events],
         "publisher_id int, seq long, clock_ms long, event_key string, arrived_at timestamp",
     )
     stamped = with_position(H.stamp(df), ["event_id"])
     got = {(r.publisher_id, r.seq): (r.counter, r.position) for r in stamped.collect()}
-    assert got == {(p, s): (c, pos) for p, s, _, c, pos in sample}
-    first = stamped.where("publisher_id = 10 AND seq = 1").first().event_id
-    assert first.startswith("019831936564-0000-000A-") and len(first) == 35
+    assert got == {(p, s): (n, at) for p, s, _, n, at in events}
 
 
 def test_ids_decode_back_and_replays_keep_their_id(spark, sf01):

@@ -17,6 +17,7 @@ from ledgerline.operators.mapping import (
     MappingProcessor,
     MappingWarning,
     apply_mappings,
+    constant_literal,
     run_processors,
 )
 
@@ -236,3 +237,9 @@ def test_mapping_is_one_projection_without_exchange(spark, sf01):
 
     plan = holder_record_mapping(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("text, kind", [("1_000", "int"), ("2_5.0", "double")])
+def test_numbers_with_digit_separators_are_refused(text, kind):
+    with pytest.raises(MappingError):
+        constant_literal(text, kind)

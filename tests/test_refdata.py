@@ -13,13 +13,11 @@ COLS = "sheet string, row_no long, entity_id string, isin string, cusip string,
 
 # A made-up sheet in the people-friendly layout: blank cells repeat the value above.
 SHEET = [
-    ("E1", "I1", "C1", "S1", "B1", "A1", "B1_DE", "Germany", "DE", "M1", "L1", "EUR"),
-    (None, None, None, None, None, None, None, None, None, "M1", "L2", "EUR"),
-    (None, None, None, "  ", "B2", "A2", "B2_EU", "Europe", "EU", "M2", "L3", "EUR"),
-    (None, None, None, None, "B3", "A3", "B3_US", "USA", "US", "M3", "L4", " USD "),
-    (None, None, None, "S2", "B4", "A4", "B4_FR", "France", "FR", "M4", "L5", "EUR"),
-    (None, None, None, None, "B5", "A5", "B5_BE", "Belgium", "BE", "M5", "L6", "EUR"),
-    (None, None, None, None, None, None, None, None, None, "M5", "L7", "EUR"),
+    ("LIGHTHOUSE", "XX0042", None, "7KQ", "LHT.N", "lht-no", "LHT.N_NO", "Norway", "NO", "OSL", "north-1", " NOK"),
+    (None, None, None, None, "LHT.J", "lht-jp", "LHT.J_JP", "Japan", "JP", "TKS", "east-1", "JPY"),
+    ("", None, None, None, None, "", None, None, None, None, "east-2", " JPY"),
+    (None, None, None, None, None, None, None, None, None, None, "east-3", "USD"),
+    ("WINDMILL", "XX0077", "W99", "8ZP", "WML", "wml-nl", "WML_NL", "Netherlands", "NL", "AMS", "low-1", "EUR"),
 ]
 
 
@@ -27,22 +25,23 @@ def _sheet(spark):
     return spark.createDataFrame([("s1", i + 1, *r) for i, r in enumerate(SHEET)], COLS)
 
 
-def test_sample_rolls_up(spark):
+def test_sheet_rolls_up(spark):
     lines = R.trading_lines(R.filled_sheet(_sheet(spark)))
-    rec = R.canonical_records(lines).collect()
-    assert len(rec) == 1 and list(rec[0].sedols) == ["S1", "S2"]
-    assert list(rec[0].alias_a_ids) == ["A1", "A2", "A3", "A4", "A5"]
-    maps = R.listing_maps(lines).collect()[0]
-    assert len(maps.alias_b_map) == 5 and list(maps.alias_a_map["A1"].line_ids) == ["L1", "L2"]
-    assert maps.alias_a_map["A3"].currency == "USD"
-    assert R.reverse_index(lines).count() == 10
+    records = {r.entity_id: r for r in R.canonical_records(lines).collect()}
+    assert set(records) == {"LIGHTHOUSE", "WINDMILL"}
+    assert list(records["LIGHTHOUSE"].sedols) == ["7KQ"] and list(records["LIGHTHOUSE"].alias_a_ids) == ["lht-jp", "lht-no"]
+    maps = {r.entity_id: r for r in R.listing_maps(lines).collect()}
+    assert set(maps["LIGHTHOUSE"].alias_b_map) == {"LHT.N", "LHT.J"}
+    assert list(maps["LIGHTHOUSE"].alias_a_map["lht-jp"].line_ids) == ["east-1", "east-2", "east-3"]
+    assert maps["LIGHTHOUSE"].alias_a_map["lht-no"].currency == "NOK"
+    assert R.reverse_index(lines).count() == 6
 
 
 def test_enrich_resolves_one_to_many(spark):
     lines = R.trading_lines(R.filled_sheet(_sheet(spark)))
-    events = spark.createDataFrame([("e1", " A1 "), ("e2", "zz"), ("e3", None)], "event_key string, alias_a string")
+    events = spark.createDataFrame([("e1", " lht-jp "), ("e2", "zz"), ("e3", None)], "event_key string, alias_a string")
     got = sorted((r.event_key, r.line_id) for r in R.enrich_with_lines(events, lines).collect())
-    assert got == [("e1", "L1"), ("e1", "L2"), ("e2", None), ("e3", None)]
+    assert got == [("e1", "east-1"), ("e1", "east-2"), ("e1", "east-3"), ("e2", None), ("e3", None)]
 
 
 def test_fill_down_never_crosses_sheets(spark):
@@ -98,10 +97,10 @@ def test_exports_carry_the_records_and_maps(spark, sf01):
 def test_entity_lookup_and_alias_b_resolution(spark):
     lines = R.trading_lines(R.filled_sheet(_sheet(spark)))
     records, maps, pointers = R.canonical_records(lines), R.listing_maps(lines), R.reverse_index(lines)
-    feed = spark.createDataFrame([("f1", "E1"), ("f2", "E9")], "feed_key string, entity_id string")
+    feed = spark.createDataFrame([("f1", "WINDMILL"), ("f2", "KIOSK")], "feed_key string, entity_id string")
     got = {r.feed_key: r.isin for r in R.lookup_entity(feed, records).collect()}
-    assert got == {"f1": "I1", "f2": None}
-    events = spark.createDataFrame([("e1", "B5"), ("e2", "B9")], "event_key string, alias_b string")
+    assert got == {"f1": "XX0077", "f2": None}
+    events = spark.createDataFrame([("e1", "LHT.J"), ("e2", "LHT.Q")], "event_key string, alias_b string")
     rows = {r.event_key: r for r in R.resolve_aliases(events, pointers, records, maps, "alias_b").collect()}
-    assert (rows["e1"].entity_id, rows["e1"].alias_a, rows["e1"].market_code) == ("E1", "A5", "BE")
+    assert (rows["e1"].entity_id, rows["e1"].alias_a, rows["e1"].market_code) == ("LIGHTHOUSE", "lht-jp", "JP")
     assert rows["e2"].entity_id is None
