@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.mapping import MappingProcessor, apply_mappings, run_processors
-from ledgerline.session import use_utc
+from ledgerline.session import fresh_output_dir, use_utc
 from ledgerline.sources.tables import read_table
 
 
@@ -397,14 +397,10 @@ def map_holder_records(df: DataFrame) -> DataFrame:
 
 
 def holder_record_mapping(spark: SparkSession, root: str) -> DataFrame:
-    """Nested customer records for every account holder."""
-    return map_holder_records(holders(spark, root))
-
-
-def write_holder_records(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Write the nested records as Parquet and read them back."""
-    holder_record_mapping(spark, root).write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+    """Write a nested customer record for every account holder as Parquet and read the records back."""
+    out = fresh_output_dir(spark, "holder_records")
+    map_holder_records(holders(spark, root)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 HOLDER_RECORD_MAPPING_SQL = (

@@ -85,8 +85,10 @@ def feed_row_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_clean_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Data rows of valid files that break no rule, split into their fields."""
-    return FD.clean_rows(_run(spark, root).rows)
+    """Publish the data rows of valid files that break no rule as CSV, and return them split into fields."""
+    run = run_feeds(feed_tables(spark, root), materialise=True)
+    publish_clean(run, fresh_output_dir(spark, "feed_clean"))
+    return FD.clean_rows(run.rows)
 
 
 def feed_backlog_order(spark: SparkSession, root: str) -> DataFrame:
@@ -102,26 +104,44 @@ def feed_dispositions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_publish_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Object key and tags of each valid file's clean output."""
-    run = _run(spark, root)
-    return FD.publish_manifest(run.verdicts, FD.row_counts(run.rows))
+    """Publish each valid file's clean output and return the manifest: its object key and tags."""
+    run = run_feeds(feed_tables(spark, root), materialise=True)
+    return publish_clean(run, fresh_output_dir(spark, "feed_publish")).drop("location")
 
 
 def feed_reject_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected file with each reason it failed."""
-    return FD.reject_report(_run(spark, root).verdicts)
+    """Write one report per rejected file and return every reason it failed."""
+    report = FD.reject_report(_run(spark, root).verdicts)
+    sinks.write_reject_reports(report, fresh_output_dir(spark, "feed_rejects"))
+    return report
 
 
 def feed_raw_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw line of every candidate file under its file's disposition."""
-    run = _run(spark, root)
-    return archive_lines(run).select("disposition", "file_path", "line_no", "text")
+    """Archive every raw line of every candidate file under its file's disposition, and read it back."""
+    out = fresh_output_dir(spark, "feed_archive")
+    archive(_run(spark, root), out)
+    stored = spark.read.schema("file_path string, line_no long, text string, disposition string").json(f"{out}/archive")
+    return stored.select("disposition", "file_path", "line_no", "text")
 
 
 def archive_lines(run: FeedRun) -> DataFrame:
     return run.framed.join(run.dispositions.select("file_path", "disposition"), "file_path")
 
 
+def archive(run: FeedRun, out_root: str) -> None:
+    """Write the raw lines and then the listing of the files they came from."""
+    sinks.write_archive(archive_lines(run), f"{out_root}/archive")
+    sinks.write_archive_listing(run.dispositions, f"{out_root}/archive_listing")
+
+
+def publish_clean(run: FeedRun, out_root: str) -> DataFrame:
+    """Publish the clean output under its object keys, then write and return the manifest of it."""
+    manifest = sinks.with_locations(FD.publish_manifest(run.verdicts, FD.row_counts(run.rows)))
+    sinks.write_clean(FD.clean_rows(run.rows), run.verdicts, manifest, f"{out_root}/clean")
+    sinks.write_manifest(manifest, f"{out_root}/manifest")
+    return manifest
+
+
 def feed_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Row errors per source, column and code."""
     run = _run(spark, root)
@@ -184,13 +204,10 @@ def ingest_batch(t: FeedTables, out_root: str) -> DataFrame:
     (after the clean output) and the raw archive (after publishing is settled); return one outcome
     row per inbox file."""
     run = run_feeds(t, materialise=True)
-    counts = FD.row_counts(run.rows)
-    settings = t.sources.select("source", "expected_columns", "write_header").collect()
-    sinks.write_clean(FD.clean_rows(run.rows), settings, f"{out_root}/clean")
+    publish_clean(run, out_root)
     sinks.write_errors(FD.row_errors(run.rows), f"{out_root}/errors")
     sinks.write_reject_reports(FD.reject_report(run.verdicts), f"{out_root}/rejects")
-    sinks.write_manifest(FD.publish_manifest(run.verdicts, counts), f"{out_root}/manifest")
-    sinks.write_archive(archive_lines(run), f"{out_root}/archive")
+    archive(run, out_root)
     return _outcomes(run, t.inbox)
 
 

@@ -4,6 +4,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import glob
 import gzip
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import feeds as P
 from ledgerline.plans.feeds import FeedTables, ingest_batch, run_feeds
+from ledgerline.sources import sinks
 
 RULES = "array<struct<column_index:int,column:string,required:boolean,kind:string,pattern:string,max_length:int,allowed:array<string>,min_value:double,max_value:double>>"
 
@@ -93,9 +95,9 @@ def test_disallowed_extension_is_ignored_and_failed_upload(spark, tmp_path):
     assert out["in/a.txt"].disposition == "failed" and out["in/a.txt"].clean_rows == 1
     assert out["in/c.txt"].disposition == "rejected" and out["in/c.txt"].data_rows is None
     # Outputs: clean CSV with header and untrimmed values, errors TSV, reject report, gzip archive.
-    csv = glob.glob(str(tmp_path / "clean/src/business_date=2025-10-03/file_name=a/*.csv"))
-    assert open(csv[0]).read().splitlines() == ["id,name,amount", "1,ann,10.5"]
-    assert glob.glob(str(tmp_path / "rejects/report=c/*.json"))
+    clean = tmp_path / "clean/out/src/2025-10-03/a.csv"
+    assert clean.read_text().splitlines() == ["id,name,amount", "1,ann,10.5"]
+    assert len(glob.glob(str(tmp_path / "rejects/source=src/file=in%2Fc.txt/*.json"))) == 1
     archived = glob.glob(str(tmp_path / "archive/disposition=failed/*.json.gz"))
     assert sum(len(gzip.open(f).read().splitlines()) for f in archived) == len(GOOD)
     assert not glob.glob(str(tmp_path / "archive/disposition=ignored"))
@@ -196,3 +198,63 @@ def test_redeliveries_match_exact_content_only(spark):
     })
     got = [(r.file_path, r.original_file_path) for r in P.FD.redeliveries(t.inbox, t.lines).collect()]
     assert got == [("in/b.txt", "in/a.txt")]
+
+
+def test_files_of_one_name_and_files_without_rows_keep_outputs_of_their_own(spark, tmp_path):
+    empty = ["HDR 2025276", "id;name;amount", "TRL 0"]
+    t = _tables(spark, {
+        "p/a.txt": ["HDR 2025276", "id;name;amount", '7; say "hi", bo ;', "TRL 1"],
+        "q/a.txt": ["HDR 2025276", "id;name;amount", "8;eve;2", "TRL 1"],
+        "p/none.txt": empty,
+        "p/bad.txt": empty[:-1],
+        "q/bad.txt": empty[1:],
+        "p/blank.txt": [],
+    })
+    ingest_batch(t, str(tmp_path))
+    manifest = {r.file_path: r for r in spark.read.json(str(tmp_path / "manifest")).collect()}
+    assert {r.object_key for r in manifest.values()} == {"out/src/2025-10-03/a.csv", "out/src/2025-10-03/none.csv"}
+
+    def published(file):
+        with open(tmp_path / "clean" / manifest[file].location, newline="") as f:
+            return list(csv.reader(f))
+
+    head = ["id", "name", "amount"]
+    assert manifest["p/a.txt"].location == manifest["p/a.txt"].object_key
+    assert published("p/a.txt") == [head, ["7", ' say "hi", bo ', ""]]
+    assert published("q/a.txt") == [head, ["8", "eve", "2"]]
+    assert published("p/none.txt") == [head]
+    reports = spark.read.json(str(tmp_path / "rejects")).groupBy("file_path").agg(F.collect_set("reason").alias("r")).collect()
+    assert {r.file_path: set(r.r) for r in reports} == {
+        "p/bad.txt": {"BAD_TRAILER"},
+        "q/bad.txt": {"BAD_HEADER", "BAD_COLUMNS", "BAD_TRAILER"},
+        "p/blank.txt": {"BAD_HEADER", "BAD_COLUMNS", "BAD_TRAILER"},
+    }
+    listing = spark.read.json(str(tmp_path / "archive_listing")).collect()
+    assert {r.file_path: r.disposition for r in listing}["p/blank.txt"] == "rejected" and len(listing) == 6
+
+
+def test_long_clean_output_is_published_in_parts_in_row_order(spark, tmp_path):
+    rows = [f"{i};n{i};1" for i in range(1, 26)]
+    t = _tables(spark, {"in/a.txt": ["HDR 2025276", "id;name;amount", *rows, "TRL 25"]})
+    run = run_feeds(t)
+    manifest = sinks.with_locations(P.FD.publish_manifest(run.verdicts, P.FD.row_counts(run.rows)))
+    sinks.write_clean(P.FD.clean_rows(run.rows), run.verdicts, manifest, str(tmp_path), part_rows=10)
+    parts = sorted((tmp_path / "out/src/2025-10-03/a.csv").glob("part-*.csv"))
+    lines = [part.read_text().splitlines() for part in parts]
+    assert [len(x) for x in lines] == [11, 11, 6] and all(x[0] == "id,name,amount" for x in lines)
+    assert [x for part in lines for x in part[1:]] == [r.replace(";", ",") for r in rows]
+
+
+def test_jobs_write_what_they_return(spark, sf01):
+    """Each job leaves its files below the output folder; the archive is also read back from it."""
+    base = spark.conf.get("ledgerline.output.dir")
+    for job, name, pattern in [
+        (P.feed_clean_rows, "feed_clean", "clean/clean/**/*.csv"),
+        (P.feed_publish_manifest, "feed_publish", "manifest/*.json"),
+        (P.feed_reject_report, "feed_rejects", "source=*/file=*/*.json"),
+        (P.feed_raw_archive, "feed_archive", "archive/disposition=*/*.json.gz"),
+    ]:
+        before = set(glob.glob(f"{base}/{name}/*"))
+        assert job(spark, sf01).count() > 0
+        (run,) = set(glob.glob(f"{base}/{name}/*")) - before
+        assert glob.glob(f"{run}/{pattern}", recursive=True)

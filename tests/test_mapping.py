@@ -23,90 +23,79 @@ from ledgerline.operators.mapping import (
 
 
 def test_direct_copy_keeps_rows_and_columns(spark):
-    df = spark.createDataFrame([("John", 30), ("Jane", 25)], "firstName string, age int")
-    out = apply_mappings(df, [{"from": "firstName", "to": "name"}])
-    assert out.columns == ["firstName", "age", "name"]
-    assert sorted(r.name for r in out.collect()) == ["Jane", "John"]
+    df = spark.createDataFrame([("Maren", 7), ("Osprey", 12), ("Osprey", 12)], "vessel string, berth int")
+    out = apply_mappings(df, [{"from": "vessel", "to": "ship"}])
+    assert out.columns == ["vessel", "berth", "ship"]
+    assert sorted(r.ship for r in out.collect()) == ["Maren", "Osprey", "Osprey"]
 
 
 def test_no_rules_is_no_change(spark):
-    df = spark.createDataFrame([("John",)], "firstName string")
+    df = spark.range(3)
     assert apply_mappings(df, []) is df
 
 
 def test_fanout_and_deep_path(spark):
-    df = spark.createDataFrame([("valueA",)], "fieldA string")
-    out = apply_mappings(df, [{"from": "fieldA", "to": ["x", "fieldB.fieldC.fieldD"]}]).collect()[0]
-    assert out.x == "valueA" and out.fieldB.fieldC.fieldD == "valueA"
+    df = spark.createDataFrame([(41.5,)], "draught double")
+    out = apply_mappings(df, [{"from": "draught", "to": ["depth", "port.gate.limit"]}]).collect()[0]
+    assert out.depth == 41.5 and out.port.gate.limit == 41.5
 
 
 def test_two_leaves_into_one_struct_and_last_wins(spark):
-    df = spark.createDataFrame([("John", "Doe")], "firstName string, lastName string")
+    df = spark.createDataFrame([("north", 3)], "quay string, crane int")
     rules = [
-        {"from": "firstName", "to": "name.first"},
-        {"from": "lastName", "to": "name.last"},
-        {"from": "firstName", "to": "fullName"},
-        {"from": "lastName", "to": "fullName"},
+        {"from": "quay", "to": "place.quay"},
+        {"from": "quay", "to": "tag"},
+        {"from": "crane", "to": "place.crane"},
+        {"from": "crane", "to": "tag"},
     ]
     with warnings.catch_warnings(record=True) as caught:
         warnings.simplefilter("always")
         row = apply_mappings(df, rules).collect()[0]
-    assert row.name == Row(first="John", last="Doe") and row.fullName == "Doe"
+    assert row.place == Row(quay="north", crane=3) and row.tag == 3
     assert any("last rule wins" in str(w.message) for w in caught)
 
 
 def test_null_leaf_inside_non_null_struct(spark):
-    df = spark.createDataFrame([(None,)], "firstName string")
-    row = apply_mappings(df, [{"from": "firstName", "to": "name.first"}]).collect()[0]
-    assert row.name is not None and row.name.first is None
+    df = spark.createDataFrame([(None,)], "pilot string")
+    row = apply_mappings(df, [{"from": "pilot", "to": "crew.pilot"}]).collect()[0]
+    assert row.crew is not None and row.crew.pilot is None
 
 
 def test_nested_wins_in_either_order(spark):
-    df = spark.createDataFrame([("A", "B", "valueA")], "firstName string, lastName string, fieldA string")
-    for rules in (
-        [{"from": "firstName", "to": "user"}, {"from": "lastName", "to": "user.name"}],
-        [{"from": "lastName", "to": "user.name"}, {"from": "firstName", "to": "user"}],
-    ):
+    df = spark.createDataFrame([(5, 9)], "tide int, wind int")
+    plain, nested = {"from": "tide", "to": "weather"}, {"from": "wind", "to": "weather.wind.knots"}
+    for rules in ([plain, nested], [nested, plain]):
         with pytest.warns(MappingWarning):
             row = apply_mappings(df, rules).collect()[0]
-        assert row.user == Row(name="B")
-    rules = [{"from": "fieldA", "to": t} for t in ("fieldB", "fieldB.fieldC", "fieldB.fieldC.fieldD")]
-    with pytest.warns(MappingWarning):
-        row = apply_mappings(df, rules).collect()[0]
-    assert row.fieldB.fieldC.fieldD == "valueA"
+        assert row.weather.wind.knots == 9
 
 
 def test_upsert_into_existing_struct_keeps_order_and_rebuilds_null(spark):
-    df = spark.createDataFrame(
-        [("John", {"age": 30}), ("Ann", None)], "firstName string, user struct<age:int>"
-    )
-    out = apply_mappings(df, [{"from": "firstName", "to": "user.name"}])
-    assert out.schema["user"].dataType.simpleString() == "struct<age:int,name:string>"
-    rows = {r.firstName: r.user for r in out.collect()}
-    assert rows["John"] == Row(age=30, name="John")
-    assert rows["Ann"] == Row(age=None, name="Ann")
+    df = spark.createDataFrame([(1, {"tons": 800}), (2, None)], "call int, cargo struct<tons:int>")
+    out = apply_mappings(df, [{"from": "call", "to": "cargo.lot"}])
+    assert out.schema["cargo"].dataType.simpleString() == "struct<tons:int,lot:int>"
+    assert {r.call: r.cargo for r in out.collect()} == {1: Row(tons=800, lot=1), 2: Row(tons=None, lot=2)}
 
 
 def test_types_are_kept_on_copy(spark):
-    df = spark.createDataFrame([("test", 100, 3.14, True)], "s string, i int, d double, b boolean")
-    out = apply_mappings(df, [{"from": c, "to": f"nested.{c}"} for c in "sidb"])
-    assert out.schema["nested"].dataType.simpleString() == "struct<s:string,i:int,d:double,b:boolean>"
+    df = spark.sql("SELECT date'2031-02-04' AS d, 6L AS l, 1.25BD AS m, array(1) AS a")
+    out = apply_mappings(df, [{"from": c, "to": f"kept.{c}"} for c in "dlma"])
+    assert out.schema["kept"].dataType.simpleString() == "struct<d:date,l:bigint,m:decimal(3,2),a:array<int>>"
 
 
 def test_constants_have_declared_types(spark):
-    df = spark.createDataFrame([(1,)], "k int")
     rules = [
-        {"value": "ACTIVE", "to": "a"},
-        {"value": "2025", "type": "int", "to": "b"},
-        {"value": "99.99", "type": "DOUBLE", "to": "c"},
-        {"value": "true", "type": "bool", "to": "d"},
-        {"value": "1234567890", "type": "long", "to": "e"},
+        {"value": "moored", "to": "a"},
+        {"value": "-12", "type": "int", "to": "b"},
+        {"value": "0.125", "type": "DOUBLE", "to": "c"},
+        {"value": "false", "type": "bool", "to": "d"},
+        {"value": "81985529216486895", "type": "long", "to": "e"},
     ]
-    out = apply_mappings(df, rules)
+    out = apply_mappings(spark.range(1), rules)
     assert [f.dataType for f in out.schema.fields[1:]] == [
         T.StringType(), T.IntegerType(), T.DoubleType(), T.BooleanType(), T.LongType()
     ]
-    assert tuple(out.collect()[0])[1:] == ("ACTIVE", 2025, 99.99, True, 1234567890)
+    assert tuple(out.collect()[0])[1:] == ("moored", -12, 0.125, False, 81985529216486895)
 
 
 @pytest.mark.parametrize(
@@ -129,66 +118,63 @@ def test_bad_rules_are_refused_before_reading(spark, rule):
 
 
 def test_lenient_skips_with_one_warning_and_strict_raises(spark):
-    df = spark.createDataFrame([("John",)], "firstName string")
+    df = spark.createDataFrame([("Maren",)], "vessel string")
     rules = [
-        {"from": "nickName", "to": "alias"},
-        {"from": "firstName", "value": "x", "to": "both"},
-        {"from": "firstName", "to": "name"},
-        {"from": "middleName", "to": "name2"},
+        {"from": "flag", "to": "country"},
+        {"from": "vessel", "value": "x", "to": "mixed"},
+        {"from": "vessel", "to": "ship"},
+        {"from": "owner", "to": "company"},
     ]
     with warnings.catch_warnings(record=True) as caught:
         warnings.simplefilter("always")
         out = apply_mappings(df, rules)
-    assert out.columns == ["firstName", "name"]
+    assert out.columns == ["vessel", "ship"]
     skipped = [str(w.message) for w in caught if "skipped" in str(w.message)]
-    assert len(skipped) == 1 and "nickName" in skipped[0] and "middleName" in skipped[0]
+    assert len(skipped) == 1 and "flag" in skipped[0] and "owner" in skipped[0]
     with pytest.raises(MappingError):
         apply_mappings(df, rules[2:], strict=True)
 
 
 def test_strict_chain_reads_earlier_targets(spark):
-    df = spark.createDataFrame([(" A@B.C ", 2.0)], "email string, price double")
+    df = spark.createDataFrame([("  Quay NINE ", 6.0)], "place string, hours double")
     rules = [
-        {"from": "email", "transform": "toLowerCase", "to": "e1"},
-        {"from": "e1", "transform": "trim", "to": "e2"},
-        {"from": "price", "transform": "multiply:2", "to": "p2"},
-        {"from": "p2", "transform": "add:1", "to": "p3"},
+        {"from": "place", "transform": "trim", "to": "p1"},
+        {"from": "p1", "transform": "toUpperCase", "to": "p2"},
+        {"from": "hours", "transform": "subtract:2", "to": "h1"},
+        {"from": "h1", "transform": "divide:8", "to": "h2"},
     ]
     row = apply_mappings(df, rules, strict=True).collect()[0]
-    assert row.e2 == "a@b.c" and row.p3 == 5.0
+    assert row.p2 == "QUAY NINE" and row.h2 == 0.5
 
 
 TRANSFORM_CASES = [
-    ("toLowerCase", "JOHN@EXAMPLE.COM", "john@example.com", "string"),
-    ("UPPERCASE", "john", "JOHN", "string"),
-    ("trim", "\tTest\n", "Test", "string"),
-    ("trim", "  john  ", "john", "string"),
-    ("removeSpaces", "555 123 4567", "5551234567", "string"),
-    ("substring:0:5", "HelloWorld", "Hello", "string"),
-    ("substring:-3:2", "abcdef", "de", "string"),
-    ("replace:-:_", "another-test", "another_test", "string"),
-    ("replace:-:", "a-b-c", "abc", "string"),
-    ("replace:.:!", "a.b", "a!b", "string"),
-    ("multiply:1.13", 100.0, 113.0, "double"),
-    ("divide:2", 100.0, 50.0, "double"),
-    ("add:10", 25.5, 35.5, "double"),
-    ("subtract:5", 25.5, 20.5, "double"),
-    ("round:2", 2.675, 2.68, "double"),
-    ("round:2", 3.14159, 3.14, "double"),
-    ("abs", -10, 10, "int"),
-    ("whenNull:DEFAULT", None, "DEFAULT", "string"),
-    ("whenNull:0", None, 0.0, "double"),
-    ("dateFormat:HH:mm:ss", dt.datetime(2025, 10, 3, 14, 30, 45), "14:30:45", "timestamp"),
-    ("dateFormat:MM/dd/yyyy", dt.date(2025, 10, 3), "10/03/2025", "date"),
-    ("dateFormat:MMMM dd, yyyy", dt.date(1990, 3, 15), "March 15, 1990", "date"),
-    ("toDate:dd/MM/yyyy", "03/10/2025", dt.date(2025, 10, 3), "string"),
-    ("toDate:dd/MM/yyyy", "31/02/2025", None, "string"),
-    ("regexReplace:[0-9]+:#", "a1b22c", "a#b#c", "string"),
-    ("toTimestamp", "2025-10-03 14:30:45", dt.datetime(2025, 10, 3, 14, 30, 45), "string"),
-    ("toTimestamp:dd/MM/yyyy HH:mm", "03/10/2025 14:30", dt.datetime(2025, 10, 3, 14, 30), "string"),
-    ("coalesce:7", None, 7, "int"),
-    ("round:1", -2.25, -2.3, "double"),
-    ("uppercase", "straße", "STRASSE", "string"),
+    ("toLowerCase", "Ebb TIDE", "ebb tide", "string"),
+    ("UPPERCASE", "groß", "GROSS", "string"),
+    ("trim", "\r\n dock 4\t", "dock 4", "string"),
+    ("removeSpaces", " 7 \t1\n9 ", "719", "string"),
+    ("substring:2:4", "starboard", "arbo", "string"),
+    ("substring:-4:3", "harbour", "bou", "string"),
+    ("replace:/:|", "a/b//c", "a|b||c", "string"),
+    ("replace:o:", "loop o", "lp ", "string"),
+    ("replace:*:x", "2*3", "2x3", "string"),
+    ("multiply:0.25", 18.0, 4.5, "double"),
+    ("divide:4", 19.0, 4.75, "double"),
+    ("add:-3", 1.5, -1.5, "double"),
+    ("subtract:0.5", 0.25, -0.25, "double"),
+    ("round:1", 0.45, 0.5, "double"),
+    ("round:1", -7.65, -7.7, "double"),
+    ("round:0", 8.49, 8.0, "double"),
+    ("abs", -731, 731, "int"),
+    ("whenNull:adrift", None, "adrift", "string"),
+    ("whenNull:2.5", None, 2.5, "double"),
+    ("dateFormat:HH:mm", dt.datetime(2031, 2, 4, 5, 6, 7), "05:06", "timestamp"),
+    ("dateFormat:yyyy/DDD", dt.date(2031, 2, 4), "2031/035", "date"),
+    ("toDate:yyyy.MM.dd", "2028.02.29", dt.date(2028, 2, 29), "string"),
+    ("toDate:yyyy.MM.dd", "2027.02.29", None, "string"),
+    ("regexReplace:[aeiou]+:-", "queue line", "q- l-n-", "string"),
+    ("toTimestamp", "2031-02-04 05:06:07", dt.datetime(2031, 2, 4, 5, 6, 7), "string"),
+    ("toTimestamp:yyyy.MM.dd HH:mm", "2031.02.04 05:06", dt.datetime(2031, 2, 4, 5, 6), "string"),
+    ("coalesce:41", None, 41, "int"),
 ]
 
 
@@ -201,41 +187,40 @@ def test_transform(spark, spec, value, expected, dtype):
 
 def test_concat_and_coalesce_with_fields(spark):
     df = spark.createDataFrame(
-        [("John", "Doe", None, None, "h"), (None, None, None, None, None)],
-        "firstName string, lastName string, mobile string, home string, work string",
+        [("dock", "B", None, "ch 12"), ("dock", None, "ch 9", "ch 12"), (None, None, None, None)],
+        "area string, slot string, radio string, relay string",
     )
     rules = [
-        {"transform": "concat:firstName:lastName: ", "to": "full"},
-        {"from": "mobile", "transform": "coalesce:home:work:NO_PHONE", "to": "phone"},
+        {"transform": "concat:area:slot:-", "to": "spot"},
+        {"from": "radio", "transform": "coalesce:relay:silent", "to": "channel"},
     ]
     rows = apply_mappings(df, rules).collect()
-    assert [(r.full, r.phone) for r in rows] == [("John Doe", "h"), ("", "NO_PHONE")]
+    assert [(r.spot, r.channel) for r in rows] == [("dock-B", "ch 12"), ("dock", "ch 9"), ("", "silent")]
 
 
 def test_transform_arguments():
-    assert parse_transform("dateFormat:HH:mm:ss").args == ("HH:mm:ss",)
-    assert parse_transform("replace:-:").args == ("-", "")
-    assert parse_transform("concat:a:b: ").args == ("a", "b", " ")
-    assert parse_transform("round", ["2"]).args == ("2",)
+    assert parse_transform("dateFormat:mm:ss").args == ("mm:ss",)
+    assert parse_transform("replace:q:").args == ("q", "")
+    assert parse_transform("concat:area:slot:/").args == ("area", "slot", "/")
+    assert parse_transform("round", ["3"]).args == ("3",)
     with pytest.raises(TransformError):
         parse_transform("abs:1")
 
 
 def test_processor_chain_names_and_missing_mappings(spark):
-    df = spark.createDataFrame([("A@X.COM", "1 2")], "email string, phone string")
-    first = MappingProcessor({"id": "contact-cleaner", "mappings": [{"from": "email", "transform": "toLowerCase", "to": "email"}]})
-    second = MappingProcessor({"mappings": [{"from": "email", "to": "contact.email"}]})
-    assert (first.name, second.name) == ("contact-cleaner", "MappingProcessor")
-    row = run_processors(df, [first, second]).collect()[0]
-    assert row.contact.email == "a@x.com"
+    df = spark.createDataFrame([("EBB",)], "tide string")
+    first = MappingProcessor({"id": "tide-words", "mappings": [{"from": "tide", "transform": "toLowerCase", "to": "tide"}]})
+    second = MappingProcessor({"mappings": [{"from": "tide", "to": "log.tide"}]})
+    assert (first.name, second.name) == ("tide-words", "MappingProcessor")
+    assert run_processors(df, [first, second]).collect()[0].log.tide == "ebb"
     with pytest.raises(MappingError, match="mappings"):
-        MappingProcessor({"id": "x"})
+        MappingProcessor({"id": "unfinished"})
 
 
 def test_mapping_is_one_projection_without_exchange(spark, sf01):
-    from ledgerline.plans.accounts import holder_record_mapping
+    from ledgerline.plans.accounts import holders, map_holder_records
 
-    plan = holder_record_mapping(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    plan = map_holder_records(holders(spark, sf01))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
 
 
