@@ -14,9 +14,10 @@ from ledgerline.operators.sequence import previous_value, with_position
 from ledgerline.session import fresh_output_dir, use_utc
 from ledgerline.sources.tables import read_table
 
+STORE_COLUMNS_FROM_EVENTS = ("event_type", "alias_a", "quantity", "price", "currency", "trade_date")
 STORE_COLUMNS = [
     "event_id", "event_key", "publisher_id", "seq", "hlc_ms", "counter", "first_arrived_at", "copies",
-    "event_type", "alias_a", "quantity", "price", "currency", "trade_date",
+    *STORE_COLUMNS_FROM_EVENTS,
 ]
 
 
@@ -29,6 +30,12 @@ def stamped_events(spark: SparkSession, root: str, extra: tuple[str, ...] = ())
     return H.stamp(_events(spark, root), extra)
 
 
+def stamped_publisher(spark: SparkSession, root: str, publisher_hex: str) -> DataFrame:
+    """One publisher's stamped events.  Every publisher has a clock of its own, so the others' events
+    are left out in the scan without changing an ID."""
+    return H.stamp(_events(spark, root).where(F.col("publisher_id") == int(publisher_hex, 16)))
+
+
 # DuckDB statement of the HLC rule in closed form: H = n + running max(clock * 65536 - n).
 _HLC_CTE = """
 WITH d AS (SELECT DISTINCT publisher_id, seq, event_key, clock_ms FROM trade_events),
@@ -120,7 +127,7 @@ ID_TIME_RANGE_SQL = _HLC_CTE + (
 
 def id_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     """One publisher's events, by the publisher field of the ID."""
-    ids = stamped_events(spark, root).where(E.publisher_field(F.col("event_id")) == BUSIEST_PUBLISHER)
+    ids = stamped_publisher(spark, root, BUSIEST_PUBLISHER)
     return with_position(ids.select("event_key", "event_id"), ["event_id"])
 
 
@@ -135,7 +142,7 @@ def id_publisher_range(spark: SparkSession, root: str) -> DataFrame:
     lo, _ = E.day_bounds(RANGE_FIRST_DAY)
     _, hi = E.day_bounds(RANGE_LAST_DAY)
     eid = F.col("event_id")
-    ids = stamped_events(spark, root).where(eid.between(lo, hi) & (E.publisher_field(eid) == BUSIEST_PUBLISHER))
+    ids = stamped_publisher(spark, root, BUSIEST_PUBLISHER).where(eid.between(lo, hi))
     return with_position(ids.select("event_key", "event_id", "hlc_ms"), ["event_id"])
 
 
@@ -258,13 +265,28 @@ def scan_event_store(
         store = store.where((F.col("day") <= F.lit(last_day)) & (eid <= E.day_bounds(last_day)[1]))
     if publisher_hex is not None:
         store = store.where(E.publisher_field(eid) == publisher_hex)
-    return store
+    return store.orderBy("event_id")
+
+
+def event_store_range_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Write the event store, then read one month of it in ID order from its day folders."""
+    path = fresh_output_dir(spark, "event_store")
+    build_event_store(stamped_events(spark, root, STORE_COLUMNS_FROM_EVENTS), path)
+    month = scan_event_store(spark, path, RANGE_FIRST_DAY, RANGE_LAST_DAY)
+    return month.select("event_id", "event_key", "publisher_id", "hlc_ms", "event_type", "alias_a")
+
+
+EVENT_STORE_RANGE_SCAN_SQL = _HLC_CTE + (
+    "SELECT event_id, s.event_key, s.publisher_id, hlc_ms, e.event_type, e.alias_a FROM s"
+    " JOIN (SELECT event_key, any_value(event_type) AS event_type, any_value(alias_a) AS alias_a"
+    "       FROM trade_events GROUP BY event_key) e ON e.event_key = s.event_key"
+    " WHERE hlc_ms >= epoch_ms(TIMESTAMP '2023-06-01') AND hlc_ms < epoch_ms(TIMESTAMP '2023-07-01')"
+)
 
 
 def event_store_build(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct event stamped and written to the event store in ID order."""
-    extra = ("event_type", "alias_a", "quantity", "price", "currency", "trade_date")
-    stamped = stamped_events(spark, root, extra)
+    stamped = stamped_events(spark, root, STORE_COLUMNS_FROM_EVENTS)
     store = build_event_store(stamped, fresh_output_dir(spark, "event_store"))
     return store.select(*STORE_COLUMNS, "position")
 

@@ -29,3 +29,10 @@ def test_hlc_windows_are_partitioned_by_publisher_and_chunk(spark, sf01):
 def test_projection_prunes_columns_at_the_scan(spark, sf01):
     plan = _plan(filtering.filter_terms(spark, sf01))
     assert "ReadSchema: struct<event_key:string,currency:string>" in plan
+
+
+def test_one_publisher_is_picked_in_the_scan(spark, sf01):
+    from ledgerline.plans.events import BUSIEST_PUBLISHER, stamped_publisher
+
+    plan = stamped_publisher(spark, sf01, BUSIEST_PUBLISHER)._jdf.queryExecution().executedPlan().toString()
+    assert f"EqualTo(publisher_id,{int(BUSIEST_PUBLISHER, 16)})" in plan

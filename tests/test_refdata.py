@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerline.operators import refdata as R
-from ledgerline.operators.joins import salted_join
+from ledgerline.operators.joins import hot_keys, salted_join
 
 COLS = "sheet string, row_no long, entity_id string, isin string, cusip string, sedol string, alias_b string, alias_a string, market_key string, market string, market_code string, market_id string, line_id string, currency string"
 
@@ -53,17 +53,24 @@ def test_fill_down_never_crosses_sheets(spark):
 
 def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     big = spark.range(0, 20000).select(
-        F.col("id").alias("event"), F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 50).cast("string")).alias("k")
+        F.col("id").alias("event"), F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 3 == 1, F.lit(None)).otherwise((F.col("id") % 50).cast("string")).alias("k")
     )
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), ("missing", 4)], "k string, v int")
-    salted = salted_join(big, small, ["k"], "left", min_hot_rows=100, salts=8)
+    salted = salted_join(big, small, ["k"], "left", rows_per_task=1000)
     plain = big.join(small, ["k"], "left")
     def norm(df):
-        return sorted(map(tuple, df.select("event", "k", "v").collect()))
+        return sorted(map(tuple, df.select("event", "k", "v").collect()), key=repr)
 
     assert norm(salted) == norm(plain)
 
 
+def test_salts_grow_with_the_rows_of_a_key(spark):
+    def salts(rows):
+        return {r.k: r["_salts"] for r in hot_keys(spark.range(rows).select((F.col("id") % 2).alias("k")), ["k"], 100, 8).collect()}
+
+    assert salts(100) == {} and salts(1000) == {0: 5, 1: 5} and salts(10000) == {0: 50, 1: 50}
+
+
 def test_exports_carry_the_records_and_maps(spark, sf01):
     import json
 
