@@ -21,6 +21,8 @@ from ledgerline.llm.scratch import Scratch
 BUCKET_BYTES = 32 << 20
 BUCKET_ROWS = 1 << 16
 LEAST_BUCKETS = 64
+#: Buckets that one task shuffles, one after another, once the data fills more than the session's partitions.
+BUCKETS_PER_TASK = 16
 
 
 def _fisher_yates(n: int, seed: list[int]) -> np.ndarray:
@@ -58,7 +60,8 @@ def shuffled_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame
         order = _fisher_yates(len(table), [seed, table.column("bucket")[0].as_py()])
         return table.take(pa.array(order)).append_column("at", pa.array(np.arange(len(table))))
 
-    shuffled = records.groupBy("bucket").applyInArrow(shuffle, StructType([*records.schema, StructField("at", LongType())]))
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), buckets // BUCKETS_PER_TASK)
+    shuffled = records.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(shuffle, StructType([*records.schema, StructField("at", LongType())]))
     placed = shuffled.join(F.broadcast(starts), "bucket").withColumn("position", F.col("start") + F.col("at"))
     # Shard s starts at position ceil(s * rows / shards), in whole numbers.
     placed = placed.withColumn("to", F.expr(f"cast(position * {shards} div {max(rows, 1)} as int)"))
