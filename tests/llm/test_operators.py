@@ -78,6 +78,22 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert len(set(home)) < len(home) - 8
 
 
+def test_near_duplicates_of_shared_passages(spark):
+    """Near-copies are found though earlier documents hold all their passages."""
+    draw = random.Random(5)
+    passages = [invented(1000 + i, 40) for i in range(40)]
+    texts = [" ".join(draw.sample(passages, draw.choice([3, 4]))) for _ in range(400)]
+    copies = []
+    for i in range(60):
+        text = " ".join(draw.sample(passages, 4))
+        copies.append((len(texts), len(texts) + 1))
+        texts += [text, f"{text} {invented(3000 + i, 12)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    home = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle=4).collect()}
+    assert [(a, b) for a, b in copies if home[a] != home[b]] == []
+    assert len(set(home.values())) > 300
+
+
 @pytest.mark.parametrize("most", [4_000_000, 20])
 def test_contamination_equals_sliding_windows(spark, docs, texts, monkeypatch, most):
     monkeypatch.setattr(decontaminate, "MAX_WINDOWS", most)
