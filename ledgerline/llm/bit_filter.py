@@ -23,11 +23,12 @@ def _entry(keys: np.ndarray, tag: int) -> np.ndarray:
     return mix(keys + np.uint64(tag * _STEP % (1 << 64)))
 
 
-def filled(entries: list[tuple[np.ndarray, int]], most_bytes: int) -> bytes:
+def filled(entries: list[tuple[np.ndarray, int]], most_bytes: int | None = None) -> bytes:
     """The bits of one part that holds the given keys, each with a tag."""
     count = sum(len(keys) for keys, _ in entries)
     size = 1 << int(np.ceil(np.log2(max(64, BITS_PER_KEY * count))))
-    size = min(size, 1 << int(np.log2(max(8, most_bytes) * 8)))
+    if most_bytes is not None:
+        size = min(size, 1 << int(np.log2(max(8, most_bytes) * 8)))
     bits = np.zeros(size, bool)
     for keys, tag in entries:
         probe = _entry(keys, tag)

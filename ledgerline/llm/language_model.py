@@ -3,8 +3,8 @@
 A count ``c`` is stored as its level ``1 + floor(log(c) / log(BASE))``: the n-gram is added once for each
 level up to its own, and asking level after level until one is missing gives the count back, rounded.
 Tasks count n-grams over all training texts, one part of the hash range each, and fill one part of the
-filter each.  The filter has a fixed greatest size, so it can be broadcast for any corpus: beyond that
-size it answers less precisely but still holds every n-gram.
+filter each.  The filter grows with the corpus, so its answers are as precise at any size.  It is broadcast
+in ranges of bounded size, one after another: each pass over the texts adds the levels of its own n-grams.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from ledgerline.llm.scratch import Scratch
 from ledgerline.llm.words import SPACED_FOLDED, mix, slices, split_words
 
 BASE = 1.5
+#: Bytes of the filter, and distinct words with exact counts, in one broadcast; more take more passes.
 FILTER_BYTES = 128 << 20
-#: Distinct words in one broadcast table of exact counts; more words take more passes over the texts.
 MAX_WORDS = 6_000_000
 #: Documents whose n-grams one task counts, on average, and n-grams held before they are passed on.
 PART_DOCS = 2000
@@ -89,20 +89,24 @@ def _levels(keys: np.ndarray, counts: np.ndarray, n: int) -> list[tuple[np.ndarr
     return [(keys[level >= j], 2 * j + n) for j in range(1, int(level.max(initial=0)) + 1)]
 
 
-def _looked_up(table: BitFilter, keys: np.ndarray, n: int) -> np.ndarray:
-    """Rounded counts: the middle of the last level that holds each key."""
-    level, alive, j = np.zeros(len(keys)), np.arange(len(keys)), 1
-    while len(alive):
+def _looked_up(table: BitFilter, keys: np.ndarray, n: int, highest: int) -> np.ndarray:
+    """The last level that holds each key, 0 for none."""
+    level, alive = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    for j in range(1, highest + 1):
         alive = alive[table.holds(keys[alive], 2 * j + n)]
         level[alive] = j
-        j += 1
+    return level
+
+
+def _rounded(level: np.ndarray) -> np.ndarray:
+    """The middle of the counts of each level."""
+    level = level.astype(float)
     return np.where(level > 0, np.maximum(1, (BASE ** (level - 1) + BASE**level - 1) / 2), 0)
 
 
-def train(docs: DataFrame, scratch: Scratch) -> tuple[BitFilter, DataFrame, int, int]:
-    """The filter, the exact word counts (packed, one row per part), all tokens and distinct tokens."""
+def train(docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The filter's bits and the exact word counts, packed in one row per part, and the number of parts."""
     parts = max(32, -(-docs.count() // PART_DOCS))
-    most = FILTER_BYTES // parts
 
     def merge(table: pa.Table) -> pa.Table:
         entries, words = [], (np.zeros(0, np.uint64), np.zeros(0, np.int64))
@@ -114,17 +118,15 @@ def train(docs: DataFrame, scratch: Scratch) -> tuple[BitFilter, DataFrame, int,
             words = (keys, counts) if n == 1 else words
             entries += _levels(keys, counts, n)
         return pa.table({
-            "part": pa.array([table.column("part")[0].as_py()], pa.int32()), "bits": pa.array([filled(entries, most)], pa.binary()),
+            "part": pa.array([table.column("part")[0].as_py()], pa.int32()), "bits": pa.array([filled(entries)], pa.binary()),
+            "highest": pa.array([max(tag // 2 for _, tag in entries)], pa.int32()),
             "keys": [words[0].tobytes()], "counts": [words[1].tobytes()], "distinct": [len(words[0])], "total": [int(words[1].sum())],
         })
 
-    merged = scratch.keep(
+    return scratch.keep(
         docs.select("text").mapInArrow(_counted(parts), "part int, n int, keys binary, counts binary").groupBy("part")
-        .applyInArrow(merge, "part int, bits binary, keys binary, counts binary, distinct long, total long")
-    )
-    bits = {r.part: bytes(r.bits) for r in merged.select("part", "bits").toLocalIterator()}
-    total, distinct = merged.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    return BitFilter([bits.get(p, bytes(8)) for p in range(parts)]), merged, total, distinct
+        .applyInArrow(merge, "part int, bits binary, highest int, keys binary, counts binary, distinct long, total long")
+    ), parts
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -140,22 +142,22 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     scratch = Scratch(spark, "language-model")
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    table, merged, total, distinct = train(marked.where("not held_out"), scratch)
-    model = spark.sparkContext.broadcast(table)
-    passes = max(1, -(-distinct // MAX_WORDS))
-    scans = None
+    merged, parts = train(marked.where("not held_out"), scratch)
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in (F.col("total"), F.col("distinct"), F.octet_length("bits"))]
+    total, distinct, size = merged.agg(*sums).first()
+    passes = min(parts, max(1, -(-distinct // MAX_WORDS), -(-size // FILTER_BYTES)))
     for turn in range(passes):
-        keys, counts = [], []
-        for row in merged.where(F.col("part") % passes == turn).select("keys", "counts").toLocalIterator():
-            keys.append(np.frombuffer(bytes(row.keys), np.uint64))
+        bits, keys, counts, highest = {}, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+        for row in merged.where(F.col("part") % passes == turn).toLocalIterator():
+            bits[row.part], highest = bytes(row.bits), max(highest, row.highest)
+            keys.append(np.frombuffer(bytes(row["keys"]), np.uint64))
             counts.append(np.frombuffer(bytes(row.counts), np.int64))
-        keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-        counts = np.concatenate(counts) if counts else np.zeros(0, np.int64)
+        keys, counts = np.concatenate(keys), np.concatenate(counts)
         order = np.argsort(keys)
-        exact = spark.sparkContext.broadcast((keys[order], counts[order]))
+        model = spark.sparkContext.broadcast((BitFilter([bits.get(p, bytes(8)) for p in range(parts)]), highest, keys[order], counts[order]))
 
-        def scan(batches, exact=exact, with_model=turn == 0):
-            known, times = exact.value
+        def scan(batches, model=model, first=turn == 0, last=turn == passes - 1):
+            table, highest, known, times = model.value
             for piece in slices(batches, "text"):
                 n = piece.num_rows
                 tokens, rows, pairs = _tokens(piece.column("text"))
@@ -163,24 +165,35 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 at = np.minimum(np.searchsorted(known, distinct_tokens), max(len(known) - 1, 0))
                 count = np.where(known[at] == distinct_tokens, times[at], 0) if len(known) else np.zeros(len(distinct_tokens), int)
                 count = count[inverse]
-                score = np.zeros(n)
-                if with_model:
-                    rounded = _looked_up(model.value, distinct_tokens, 1)
-                    share = ((rounded + 1) / (total + distinct + 1))[inverse]
-                    end = np.searchsorted(distinct_tokens, _END)
-                    context = rounded[np.concatenate([[end], inverse[:-1]])]
-                    follows = np.minimum(_looked_up(model.value, pairs, 2), context)
-                    score = np.bincount(rows, np.log10((follows + TRUST * share) / (context + TRUST)), n)
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), piece.column("held_out"), pa.array(np.bincount(rows, minlength=n).astype(np.int64)),
-                     pa.array(np.bincount(rows, count > 0, n).astype(np.int64)), pa.array(np.bincount(rows, np.log10(count + 1.0), n)), pa.array(score)],
-                    names=["doc_id", "held_out", "n_tokens", "n_known", "gain", "score"],
-                )
-
-        part = marked.mapInArrow(scan, "doc_id long, held_out boolean, n_tokens long, n_known long, gain double, score double")
-        scans = part if scans is None else scans.unionByName(part)
-    if passes > 1:
-        scans = scans.groupBy("doc_id", "held_out", "n_tokens").agg(*[F.sum(c).alias(c) for c in ("n_known", "gain", "score")])
+                n_known, gain = np.bincount(rows, count > 0, n).astype(np.int64), np.bincount(rows, np.log10(count + 1.0), n)
+                levels = np.stack([_looked_up(table, distinct_tokens, 1, highest)[inverse], _looked_up(table, pairs, 2, highest)], axis=1)
+                if not first:
+                    n_known, gain = n_known + piece.column("n_known").to_numpy(), gain + piece.column("gain").to_numpy()
+                    levels += np.frombuffer(b"".join(piece.column("levels").to_pylist()), np.uint8).reshape(-1, 2)
+                n_tokens = np.bincount(rows, minlength=n)
+                if last:
+                    word, follows = _rounded(levels[:, 0]), _rounded(levels[:, 1])
+                    # Every text ends with the end token, so the last one also stands before the first text.
+                    context, share = np.roll(word, 1), (word + 1) / (total + distinct + 1)
+                    score = np.log10((np.minimum(follows, context) + TRUST * share) / (context + TRUST))
+                    more = {"n_tokens": pa.array(n_tokens.astype(np.int64)), "score": pa.array(np.bincount(rows, score, n))}
+                else:
+                    edges = np.concatenate([[0], 2 * np.cumsum(n_tokens)]).astype(np.int32)
+                    packed = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(edges), pa.py_buffer(levels.tobytes())])
+                    more = {"text": piece.column("text"), "levels": packed}
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": piece.column("doc_id"), "held_out": piece.column("held_out"), "n_known": pa.array(n_known), "gain": pa.array(gain), **more,
+                })
+
+        schema = "doc_id long, held_out boolean, n_known long, gain double, "
+        if turn == passes - 1:
+            scans = marked.mapInArrow(scan, schema + "n_tokens long, score double")
+        else:
+            done = scratch.keep(marked.mapInArrow(scan, schema + "text string, levels binary"))
+            model.unpersist()
+            if turn:
+                scratch.drop(marked)
+            marked = done
     base = F.col("gain") - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return scans.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score"

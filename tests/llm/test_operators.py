@@ -233,6 +233,15 @@ def test_language_model_scores(docs, texts, monkeypatch, most):
     assert all(rows[i].score > rows[i].base_score for i in repeated)
 
 
+def test_language_model_is_as_precise_in_ranges(docs, monkeypatch):
+    def scores():
+        return {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 4 == 1).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 1 << 10)
+    assert scores() == pytest.approx(whole)
+
+
 def test_empty_tables(docs, spark):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, grade int")
