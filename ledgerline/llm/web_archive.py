@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_CHARS = 1 << 20
+#: Characters of records that a task holds before it passes them on.
+HELD_CHARS = 8 << 20
 _VERSION = "WARC/1.1\r\n"
 _END = "\r\n\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
@@ -51,9 +53,9 @@ def _measure(batches):
     """The size and digest of each page's payload."""
     for batch in batches:
         rows = []
-        for page, html in zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist()):
+        for page, html in zip(batch.column("page_id").to_pylist(), batch.column("html")):
             state, size = hashlib.sha1(), 0
-            for piece in _pieces(html or "", PIECE_CHARS):
+            for piece in _pieces(html.as_py() or "", PIECE_CHARS):
                 data = piece.encode()
                 state.update(data)
                 size += len(data)
@@ -67,17 +69,17 @@ def _batch(rows: list[tuple], names: list[str], types: list) -> pa.RecordBatch:
 
 
 def _records(piece_chars: int, date: str):
-    def records(batches):
+    def made(batches):
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
+            for values in zip(*batch.columns):
+                row = {name: value.as_py() for name, value in zip(batch.schema.names, values)}
                 page, first = row["page_id"], row["refers_to"]
                 head = {"WARC-Date": date, "WARC-Payload-Digest": f"sha1:{row['payload_digest']}"}
                 if row["url"]:
                     head["WARC-Target-URI"] = quote(row["url"], safe=":/?#[]@!$&'()*+,;=%~")
                 if first is not None:
                     head |= {"WARC-Type": "revisit", "WARC-Record-ID": f"<urn:page:{page}:1>", "WARC-Refers-To": f"<urn:page:{first}:1>", "WARC-Profile": _PROFILE}
-                    out.append(_record(head, ""))
+                    yield _record(head, "")
                     continue
                 html = row["html"] or ""
                 pieces = _pieces(html, piece_chars)
@@ -86,9 +88,18 @@ def _records(piece_chars: int, date: str):
                     own = head | {"WARC-Type": "continuation" if number > 1 else "response", "WARC-Record-ID": f"<urn:page:{page}:{number}>"}
                     if number > 1 or following is not None:
                         own |= {"WARC-Segment-Number": str(number), "WARC-Segment-Origin-ID": f"<urn:page:{page}:1>"}
-                    out.append(_record(own, piece if number > 1 else _HTTP + piece))
+                    yield _record(own, piece if number > 1 else _HTTP + piece)
                     piece, number, following = following, number + 1, next(pieces, None)
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], names=["value"])
+
+    def records(batches):
+        out, held = [], 0
+        for record in made(batches):
+            out.append(record)
+            held += len(record)
+            if held >= HELD_CHARS:
+                yield _batch([(x,) for x in out], ["value"], [pa.string()])
+                out, held = [], 0
+        yield _batch([(x,) for x in out], ["value"], [pa.string()])
 
     return records
 

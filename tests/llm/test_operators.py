@@ -9,10 +9,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontaminate, language_model, top_k
+from ledgerline.llm import decontaminate, language_model, top_k, web_archive
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.external_shuffle import shuffled_shards
 from ledgerline.llm.licences import find_licences
@@ -190,6 +191,12 @@ def test_archives_round_trip(spark, piece):
     assert {tuple(r) for r in read_archives(spark, path).collect()} == expected
 
 
+def test_archive_records_leave_in_bounded_batches():
+    page = {"page_id": 1, "url": None, "html": "y" * (40 << 20), "payload_digest": "D", "refers_to": None}
+    batches = list(web_archive._records(1 << 20, "1970-01-01T00:00:00Z")([pa.RecordBatch.from_pylist([page])]))
+    assert sum(b.num_rows for b in batches) == 40 and max(b.nbytes for b in batches) < 10 << 20
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, None if i % 7 == 0 else f"s{min(i % 7, 4)}", invented(i, 20 + i % 90)) for i in range(900)] + [(5000, "void", None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
