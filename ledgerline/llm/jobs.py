@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,16 @@ from ledgerline.llm.mixing import mix_sources, taken_tokens
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.quality import grade_texts, grades_from_labels
 from ledgerline.llm.repeated_passages import remove_repeats
+from ledgerline.llm.token_counts import count_tokens
 from ledgerline.llm.top_k import quantised, top_k
 from ledgerline.llm.web_archive import read_archives, write_archives
+from ledgerline.llm.whitening import whiten, whole_vectors
 from ledgerline.session import fresh_output_dir
 from ledgerline.sources.tables import read_table
 
 SHARDS = 24
+CONTEXT_TOKENS = 1024
+TOKEN_CACHE_CONF = "ledgerline.token.cache.dir"
 
 
 def _sha256(text: Column) -> Column:
@@ -88,3 +94,20 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents with a model learnt from six sevenths of them."""
     return score_texts(read_table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their sixteen leading principal components, each scaled to variance 1."""
+    return whiten(whole_vectors(read_table(spark, root, "embeddings")), 16)
+
+
+def token_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of all documents, and which ones exceed the context of a model.
+
+    The vocabulary is read from the folder that the environment variable ``TOKENIZER_DIR`` names.  Counts
+    outlive the run only if the session names a shared folder for them (``ledgerline.token.cache.dir``).
+    """
+    cache = spark.conf.get(TOKEN_CACHE_CONF, None) or fresh_output_dir(spark, "token-cache")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = count_tokens(read_table(spark, root, "documents"), vocabulary, cache)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
