@@ -19,12 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.copies import merged_events
+
 SETTLEMENT_TYPES = ("SETTLE_INSTR", "SETTLE_CONF", "FAIL")
 
 
 def settlement_days(events: DataFrame) -> DataFrame:
     """Per (account, trade_date): instructions, confirmations and fails of distinct events."""
-    distinct = events.select("event_key", "account", "trade_date", "event_type").dropDuplicates(["event_key"])
+    distinct = merged_events(events, ["account", "trade_date", "event_type"])
     kind = F.upper(F.trim(F.col("event_type")))
     settled = distinct.withColumn("_kind", kind).where(F.col("_kind").isin(*SETTLEMENT_TYPES))
     return settled.groupBy("account", "trade_date").agg(

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.event_ids import event_id
+from ledgerline.operators.copies import first_known
 from ledgerline.operators.sequence import CHUNK_SPAN, chunk_of, join_on_keys, prior_chunks
 
 COUNTER_SPAN = 1 << 16
@@ -40,7 +41,8 @@ def distinct_events(
 ) -> DataFrame:
     """One row per event, hash-partitioned by (publisher, chunk of seq).
 
-    Columns: publisher, ``_chunk``, seq, event_key, clock_ms, first_arrived_at, copies, then ``extra``.
+    Columns: publisher, ``_chunk``, seq, event_key, clock_ms, first_arrived_at, copies, then ``extra``,
+    each from the first copy that has a value.
     """
     spark = events.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -51,7 +53,7 @@ def distinct_events(
         F.any_value("clock_ms").alias("clock_ms"),
         F.min("arrived_at").alias("first_arrived_at"),
         F.count(F.lit(1)).alias("copies"),
-        *[F.any_value(c).alias(c) for c in extra],
+        *[first_known(c) for c in extra],
     )
 
 

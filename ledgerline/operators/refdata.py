@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.transforms import ASCII_WHITESPACE
+from ledgerline.operators.copies import merged_events
 from ledgerline.operators.joins import salted_join
 from ledgerline.operators.sequence import fill_down
 
@@ -151,6 +152,26 @@ def reverse_index(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_pointers(lines: DataFrame) -> DataFrame:
+    """The reverse index from each alias to the keys of its line records, sorted: ``(alias_type, alias,
+    pointer_key, record_keys, line_count)``.  An alias of two entities lists the lines of both."""
+    aliases = F.map_from_arrays(
+        F.array(F.lit("alias_a"), F.lit("alias_b")), F.array("alias_a", "alias_b")
+    )
+    keyed = lines.where(F.col("entity_id").isNotNull()).select(
+        F.explode(aliases).alias("alias_type", "alias"), record_key().alias("record_key")
+    )
+    return (
+        keyed.where(F.col("alias").isNotNull())
+        .groupBy("alias_type", "alias")
+        .agg(_sorted_set("record_key").alias("record_keys"))
+        .select(
+            "alias_type", "alias", F.concat("alias_type", F.lit(":"), "alias").alias("pointer_key"), "record_keys",
+            F.size("record_keys").cast("long").alias("line_count"),
+        )
+    )
+
+
 def alias_conflicts(pointers: DataFrame) -> DataFrame:
     """Aliases owned by two or more entities."""
     return (
@@ -161,6 +182,11 @@ def alias_conflicts(pointers: DataFrame) -> DataFrame:
     )
 
 
+def record_key() -> Column:
+    """The key of a line's record."""
+    return F.concat(F.lit("ent:"), "entity_id", F.lit(":tl:"), "line_id")
+
+
 def line_records(lines: DataFrame) -> DataFrame:
     """One flat record per (entity, line) under ``ent:<entity>:tl:<line>``, from its first line."""
     first = F.min_by(
@@ -171,7 +197,7 @@ def line_records(lines: DataFrame) -> DataFrame:
         .groupBy("entity_id", "line_id")
         .agg(first.alias("_f"))
         .select(
-            F.concat(F.lit("ent:"), "entity_id", F.lit(":tl:"), "line_id").alias("record_key"),
+            record_key().alias("record_key"),
             "entity_id",
             "line_id",
             "_f.alias_a",
@@ -214,10 +240,10 @@ def export_flat(records: DataFrame, maps: DataFrame) -> DataFrame:
     )
 
 
-def distinct_event_aliases(events: DataFrame) -> DataFrame:
-    """One row per distinct event: ``event_key`` and its trimmed ``alias_a`` (null stays null)."""
-    return events.select("event_key", "alias_a").dropDuplicates(["event_key"]).select(
-        "event_key", F.btrim(F.col("alias_a"), F.lit(ASCII_WHITESPACE)).alias("alias_a")
+def distinct_event_aliases(events: DataFrame, alias_type: str = "alias_a") -> DataFrame:
+    """One row per distinct event: ``event_key`` and its trimmed alias (null stays null)."""
+    return merged_events(events, [alias_type]).select(
+        "event_key", F.btrim(F.col(alias_type), F.lit(ASCII_WHITESPACE)).alias(alias_type)
     )
 
 
@@ -255,9 +281,7 @@ def resolve_aliases(
             listing["code"].alias("market_code"),
         )
     )
-    ev = events.select("event_key", alias_type).dropDuplicates(["event_key"]).select(
-        "event_key", F.btrim(F.col(alias_type), F.lit(ASCII_WHITESPACE)).alias(alias_type)
-    )
+    ev = distinct_event_aliases(events, alias_type)
     return salted_join(ev, resolved, [alias_type], "left", spread_by=F.xxhash64("event_key")).select(
         "event_key", alias_type, "entity_id", "isin", other, "market_code"
     )

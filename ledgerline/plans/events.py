@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from ledgerline.functions.transforms import ASCII_WHITESPACE
 from ledgerline.operators import hlc as H
 from ledgerline.operators.sequence import previous_value, with_position
 from ledgerline.session import fresh_output_dir, use_utc
+from ledgerline.sources.event_store import read_index, scan_ids, write_store
 from ledgerline.sources.tables import read_table
 
 STORE_COLUMNS_FROM_EVENTS = ("event_type", "alias_a", "quantity", "price", "currency", "trade_date")
@@ -109,6 +111,8 @@ SELECT event_key, publisher_id, priority, priority_id, row_number() OVER (ORDER
 # Parameters of the ID range scans.
 BUSIEST_PUBLISHER = "3A5C"
 SCAN_DAY = _dt.date(2024, 3, 1)
+STORE_DAY = _dt.date(2024, 5, 31)
+STORE_IDS = ("018E00000000-0000-0000-000000000000", "018EFFFFFFFF-FFFF-FFFF-FFFFFFFFFFFF")
 RANGE_FIRST_DAY, RANGE_LAST_DAY = _dt.date(2023, 6, 1), _dt.date(2023, 6, 30)
 
 
@@ -222,66 +226,56 @@ FROM g LEFT JOIN publishers pb ON pb.publisher_id = g.publisher_id GROUP BY g.pu
 """
 
 
-def build_event_store(stamped: DataFrame, out_path: str) -> DataFrame:
-    """Write the store sorted by event ID and partitioned by UTC day of ``hlc_ms``.
-
-    Returns the positioned rows that were written (already materialised by the position step), so
-    the caller does not pay for listing every day folder again.
-
-    The rows are range-partitioned on the ID (time leads, so each task covers a few days), numbered
-    with their global position, and sorted by (day, ID) within each task so that every file is in ID
-    order and a day's files do not overlap.  Range scans on ID or day prune by partition and by
-    Parquet statistics.
-    """
-    positioned = with_position(stamped.select(*STORE_COLUMNS), ["event_id"])
-    day = F.to_date(F.timestamp_millis(F.col("hlc_ms")))
-    (
-        positioned.withColumn("day", day)
-        .sortWithinPartitions("day", "event_id")
-        .write.mode("errorifexists")
-        .partitionBy("day")
-        .parquet(out_path)
-    )
-    return positioned
+_STORE_CTE = """
+WITH d AS (SELECT publisher_id, seq, event_key, any_value(clock_ms) AS clock_ms,
+                  min(arrived_at) AS first_arrived_at, count(*) AS copies,
+                  any_value(event_type) AS event_type, any_value(alias_a) AS alias_a,
+                  any_value(quantity) AS quantity, any_value(price) AS price,
+                  any_value(currency) AS currency, any_value(trade_date) AS trade_date
+           FROM trade_events GROUP BY publisher_id, seq, event_key),
+n AS (SELECT *, row_number() OVER (PARTITION BY publisher_id ORDER BY seq) AS rn FROM d),
+h AS (SELECT *, rn + max(clock_ms * 65536 - rn) OVER (PARTITION BY publisher_id ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hv FROM n),
+s AS (SELECT *, hv // 65536 AS hlc_ms, (hv % 65536)::INTEGER AS counter,
+             format('{:012X}-{:04X}-{:04X}-{}', hv // 65536, hv % 65536, publisher_id,
+                    upper(left(md5(event_key), 12))) AS event_id FROM h)
+"""
 
 
-def scan_event_store(
-    spark: SparkSession,
-    store_path: str,
-    first_day: _dt.date | None = None,
-    last_day: _dt.date | None = None,
-    publisher_hex: str | None = None,
-) -> DataFrame:
-    """Read a written event store for a range of UTC days (and one publisher), in ID order.
+def build_event_store(stamped: DataFrame, store: str, columns: Sequence[str] = STORE_COLUMNS) -> DataFrame:
+    """Write stamped events to a new store in ID order, by UTC day, with an index of its files.
 
-    The day bounds prune day folders; the matching ID bounds reach the Parquet reader as pushed
-    filters, and because every file is sorted by ID its row-group statistics skip the rest.
+    Returns the rows written, with their global ``position``; they are already materialised, so the
+    caller doesn't read the store again.
     """
-    store = spark.read.parquet(store_path)
-    eid = F.col("event_id")
-    if first_day is not None:
-        store = store.where((F.col("day") >= F.lit(first_day)) & (eid >= E.day_bounds(first_day)[0]))
-    if last_day is not None:
-        store = store.where((F.col("day") <= F.lit(last_day)) & (eid <= E.day_bounds(last_day)[1]))
-    if publisher_hex is not None:
-        store = store.where(E.publisher_field(eid) == publisher_hex)
-    return store.orderBy("event_id")
+    positioned = with_position(stamped.select(*columns), ["event_id"])
+    write_store(positioned, store)
+    return positioned
 
 
 def event_store_range_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Write the event store, then read one month of it in ID order from its day folders."""
-    path = fresh_output_dir(spark, "event_store")
-    build_event_store(stamped_events(spark, root, STORE_COLUMNS_FROM_EVENTS), path)
-    month = scan_event_store(spark, path, RANGE_FIRST_DAY, RANGE_LAST_DAY)
-    return month.select("event_id", "event_key", "publisher_id", "hlc_ms", "event_type", "alias_a")
-
-
-EVENT_STORE_RANGE_SCAN_SQL = _HLC_CTE + (
-    "SELECT event_id, s.event_key, s.publisher_id, hlc_ms, e.event_type, e.alias_a FROM s"
-    " JOIN (SELECT event_key, any_value(event_type) AS event_type, any_value(alias_a) AS alias_a"
-    "       FROM trade_events GROUP BY event_key) e ON e.event_key = s.event_key"
-    " WHERE hlc_ms >= epoch_ms(TIMESTAMP '2023-06-01') AND hlc_ms < epoch_ms(TIMESTAMP '2023-07-01')"
-)
+    """Write the event store, then read one day and one range of IDs from it, each in ID order."""
+    store = fresh_output_dir(spark, "event_store")
+    written = build_event_store(stamped_events(spark, root, STORE_COLUMNS_FROM_EVENTS), store)
+    columns = [c for c in STORE_COLUMNS if c != "copies"]
+    schema = written.select(*columns).schema
+    index = read_index(spark, f"{store}/index")
+    selections = {"day": E.day_bounds(STORE_DAY), "range": STORE_IDS}
+    scans = [
+        scan_ids(index, schema, first, last).select(F.lit(name).alias("selection"), "position", *columns)
+        for name, (first, last) in selections.items()
+    ]
+    return scans[0].unionByName(scans[1]).orderBy("selection", "position")
+
+
+EVENT_STORE_RANGE_SCAN_SQL = _STORE_CTE + """,
+t AS (SELECT 'day' AS selection, * FROM s WHERE hlc_ms // 86400000 = epoch_ms(TIMESTAMP '2024-05-31') // 86400000
+      UNION ALL SELECT 'range', * FROM s
+      WHERE event_id BETWEEN '018E00000000-0000-0000-000000000000' AND '018EFFFFFFFF-FFFF-FFFF-FFFFFFFFFFFF')
+SELECT selection, row_number() OVER (PARTITION BY selection ORDER BY event_id) AS position, event_id, event_key,
+       publisher_id, seq, hlc_ms, counter, first_arrived_at, event_type, alias_a, quantity, price, currency, trade_date
+FROM t
+"""
 
 
 def event_store_build(spark: SparkSession, root: str) -> DataFrame:
@@ -291,19 +285,7 @@ def event_store_build(spark: SparkSession, root: str) -> DataFrame:
     return store.select(*STORE_COLUMNS, "position")
 
 
-EVENT_STORE_BUILD_SQL = """
-WITH d AS (SELECT publisher_id, seq, event_key, any_value(clock_ms) AS clock_ms,
-                  min(arrived_at) AS first_arrived_at, count(*) AS copies,
-                  any_value(event_type) AS event_type, any_value(alias_a) AS alias_a,
-                  any_value(quantity) AS quantity, any_value(price) AS price,
-                  any_value(currency) AS currency, any_value(trade_date) AS trade_date
-           FROM trade_events GROUP BY publisher_id, seq, event_key),
-n AS (SELECT *, row_number() OVER (PARTITION BY publisher_id ORDER BY seq) AS rn FROM d),
-h AS (SELECT *, rn + max(clock_ms * 65536 - rn) OVER (PARTITION BY publisher_id ORDER BY seq
-             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hv FROM n),
-s AS (SELECT *, hv // 65536 AS hlc_ms, (hv % 65536)::INTEGER AS counter,
-             format('{:012X}-{:04X}-{:04X}-{}', hv // 65536, hv % 65536, publisher_id,
-                    upper(left(md5(event_key), 12))) AS event_id FROM h)
+EVENT_STORE_BUILD_SQL = _STORE_CTE + """
 SELECT event_id, event_key, publisher_id, seq, hlc_ms, counter, first_arrived_at, copies, event_type, alias_a,
        quantity, price, currency, trade_date, row_number() OVER (ORDER BY event_id) AS position FROM s
 """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import refdata as R
 from ledgerline.session import checkpoint_root, fresh_output_dir, use_utc
+from ledgerline.sources.keyed import write_keyed
 from ledgerline.sources.tables import read_table
 
 
@@ -15,7 +16,7 @@ def _sheet(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "instrument_lines")
 
 
-def _lines(spark: SparkSession, root: str, materialise: bool = False) -> DataFrame:
+def trading_lines(spark: SparkSession, root: str, materialise: bool = False) -> DataFrame:
     """The filled trading lines; ``materialise`` checkpoints them for jobs that derive several tables."""
     lines = R.trading_lines(R.filled_sheet(_sheet(spark, root)))
     if materialise:
@@ -50,7 +51,7 @@ FILL_DOWN_SQL = _FILLED_CTE + "SELECT sheet, row_no, " + ", ".join(_VALS) + " FR
 
 def canonical_record(spark: SparkSession, root: str) -> DataFrame:
     """One canonical record per entity."""
-    return R.canonical_records(_lines(spark, root))
+    return R.canonical_records(trading_lines(spark, root))
 
 
 CANONICAL_RECORD_SQL = _FILLED_CTE + """
@@ -64,7 +65,7 @@ FROM l WHERE entity_id IS NOT NULL GROUP BY entity_id
 
 def listing_maps(spark: SparkSession, root: str) -> DataFrame:
     """Per entity, the listing maps keyed by alias_b and by alias_a."""
-    return R.listing_maps(_lines(spark, root))
+    return R.listing_maps(trading_lines(spark, root))
 
 
 _LISTING_VALUE = "{{'other': {other}, 'market': market, 'code': code, 'id': id, 'currency': currency, 'line_ids': line_ids}}"
@@ -86,7 +87,7 @@ FROM (SELECT DISTINCT entity_id FROM lst) e LEFT JOIN bm USING (entity_id) LEFT
 
 def reverse_index(spark: SparkSession, root: str) -> DataFrame:
     """Pointers from each alias to the entity owning it."""
-    return R.reverse_index(_lines(spark, root))
+    return R.reverse_index(trading_lines(spark, root))
 
 
 REVERSE_INDEX_SQL = _FILLED_CTE + """
@@ -97,9 +98,25 @@ WHERE alias IS NOT NULL AND entity_id IS NOT NULL
 """
 
 
+def alias_line_pointers(spark: SparkSession, root: str) -> DataFrame:
+    """Write the pointers from each alias to its line records under their keys, and read them back."""
+    path = fresh_output_dir(spark, "line_pointers")
+    write_keyed(R.line_pointers(trading_lines(spark, root)), "pointer_key", path)
+    return spark.read.parquet(path).drop("bucket")
+
+
+ALIAS_LINE_POINTERS_SQL = _FILLED_CTE + """
+SELECT alias_type, alias, alias_type || ':' || alias AS pointer_key, list_sort(list_distinct(list(record_key))) AS record_keys,
+       count(DISTINCT record_key) AS line_count
+FROM (SELECT 'alias_a' AS alias_type, alias_a AS alias, 'ent:' || entity_id || ':tl:' || line_id AS record_key FROM l
+      UNION ALL SELECT 'alias_b', alias_b, 'ent:' || entity_id || ':tl:' || line_id FROM l)
+WHERE alias IS NOT NULL AND record_key IS NOT NULL GROUP BY alias_type, alias
+"""
+
+
 def alias_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Aliases that point to more than one entity."""
-    return R.alias_conflicts(R.reverse_index(_lines(spark, root)))
+    return R.alias_conflicts(R.reverse_index(trading_lines(spark, root)))
 
 
 ALIAS_CONFLICTS_SQL = _FILLED_CTE + """
@@ -114,7 +131,7 @@ GROUP BY alias_type, alias HAVING count(DISTINCT entity_id) > 1
 
 def line_records(spark: SparkSession, root: str) -> DataFrame:
     """One flat record per entity and trading line."""
-    return R.line_records(_lines(spark, root))
+    return R.line_records(trading_lines(spark, root))
 
 
 LINE_RECORDS_SQL = _FILLED_CTE + """
@@ -127,19 +144,19 @@ FROM l WHERE entity_id IS NOT NULL GROUP BY entity_id, line_id
 
 def canonical_export_json(spark: SparkSession, root: str) -> DataFrame:
     """Each canonical record as one JSON document."""
-    lines = _lines(spark, root, materialise=True)
+    lines = trading_lines(spark, root, materialise=True)
     return R.export_json(R.canonical_records(lines), R.listing_maps(lines))
 
 
 def canonical_export_flat(spark: SparkSession, root: str) -> DataFrame:
     """Each canonical record flat, lists comma-joined and maps as JSON text."""
-    lines = _lines(spark, root, materialise=True)
+    lines = trading_lines(spark, root, materialise=True)
     return R.export_flat(R.canonical_records(lines), R.listing_maps(lines))
 
 
 def lookup_alias(spark: SparkSession, root: str) -> DataFrame:
     """Each trade event's alias resolved to its entity's record and listing, in two hops."""
-    lines = _lines(spark, root, materialise=True)
+    lines = trading_lines(spark, root, materialise=True)
     events = read_table(spark, root, "trade_events")
     return R.resolve_aliases(events, R.reverse_index(lines), R.canonical_records(lines), R.listing_maps(lines))
 
@@ -152,8 +169,8 @@ lst AS (SELECT entity_id, alias_b, arg_min(alias_a, pos) AS first_alias_a, arg_m
         FROM l WHERE entity_id IS NOT NULL GROUP BY entity_id, alias_b),
 amap AS (SELECT entity_id, first_alias_a AS alias_a, arg_min(alias_b, p) AS alias_b, arg_min(code, p) AS market_code
          FROM lst WHERE first_alias_a IS NOT NULL GROUP BY entity_id, first_alias_a),
-ev AS (SELECT DISTINCT event_key, trim(alias_a, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS alias_a
-       FROM trade_events)
+ev AS (SELECT event_key, trim(any_value(alias_a), ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS alias_a
+       FROM trade_events GROUP BY event_key)
 SELECT ev.event_key, ev.alias_a, pt.entity_id, rec.isin, amap.alias_b, amap.market_code
 FROM ev LEFT JOIN pt ON ev.alias_a = pt.alias_a
 LEFT JOIN rec ON rec.entity_id = pt.entity_id
@@ -164,15 +181,15 @@ LEFT JOIN amap ON amap.entity_id = pt.entity_id AND amap.alias_a = ev.alias_a
 def enrich_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every trading line of each trade event's listing alias, one to many."""
     events = read_table(spark, root, "trade_events")
-    return R.enrich_with_lines(events, _lines(spark, root))
+    return R.enrich_with_lines(events, trading_lines(spark, root))
 
 
 ENRICH_LINES_SQL = _FILLED_CTE + """,
 pa AS (SELECT alias_a, entity_id, line_id, arg_min(market_id, pos) AS market_id,
               arg_min(currency, pos) AS line_currency
        FROM l WHERE alias_a IS NOT NULL GROUP BY alias_a, entity_id, line_id),
-ev AS (SELECT DISTINCT event_key, trim(alias_a, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS alias_a
-       FROM trade_events)
+ev AS (SELECT event_key, trim(any_value(alias_a), ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS alias_a
+       FROM trade_events GROUP BY event_key)
 SELECT ev.event_key, ev.alias_a, pa.entity_id, pa.line_id, pa.market_id, pa.line_currency
 FROM ev LEFT JOIN pa ON ev.alias_a = pa.alias_a
 """
@@ -180,7 +197,7 @@ FROM ev LEFT JOIN pa ON ev.alias_a = pa.alias_a
 
 def keyed_scan(spark: SparkSession, root: str) -> DataFrame:
     """Line records for the listing aliases that trade events mention."""
-    records = R.line_records(_lines(spark, root))
+    records = R.line_records(trading_lines(spark, root))
     events = read_table(spark, root, "trade_events")
     keys = events.select(R.clean_cell(F.col("alias_a")).alias("alias_a")).where(F.col("alias_a").isNotNull())
     return R.keyed_scan(records, keys).select("record_key", "entity_id", "line_id", "alias_a", "currency")

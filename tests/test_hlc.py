@@ -105,20 +105,6 @@ def test_day_bounds_cover_the_day():
     assert int(hi[:12], 16) - int(lo[:12], 16) == 86_399_999
 
 
-def test_event_store_files_are_in_id_order(spark, sf01, tmp_path):
-    stamped = events.stamped_events(spark, sf01, ("event_type", "alias_a", "quantity", "price", "currency", "trade_date"))
-    events.build_event_store(stamped, str(tmp_path / "store"))
-    back = spark.read.parquet(str(tmp_path / "store"))
-    assert back.count() == stamped.count()
-    per_file = back.withColumn("f", F.input_file_name()).groupBy("f").agg(
-        F.min("event_id").alias("lo"), F.max("event_id").alias("hi"), F.min("day").alias("d0"), F.max("day").alias("d1")
-    )
-    assert per_file.where("d0 <> d1").count() == 0
-    days = back.select("day", F.to_date(F.timestamp_millis("hlc_ms")).alias("d")).where("day <> d")
-    assert days.count() == 0
-
-
-
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     st.lists(st.tuples(st.integers(0, 2), st.integers(-5, 5)), min_size=1, max_size=120),
@@ -130,18 +116,3 @@ def test_hlc_scan_equals_loop_for_any_clocks(spark, steps, span):
         clock[pub] = max(0, clock[pub] + step)
         rows.append((pub, seq, clock[pub]))
     assert _stamp(spark, rows, span) == _loop(rows)
-
-
-def test_store_scan_prunes_days_and_matches_id_scan(spark, sf01, tmp_path):
-    import datetime as dt
-
-    stamped = events.stamped_events(spark, sf01, ("event_type", "alias_a", "quantity", "price", "currency", "trade_date"))
-    path = str(tmp_path / "store")
-    events.build_event_store(stamped, path)
-    scan = events.scan_event_store(spark, path, events.SCAN_DAY, events.SCAN_DAY)
-    plan = scan._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(day" in plan and "GreaterThanOrEqual(event_id" in plan
-    by_id = {r.event_key for r in events.id_time_range(spark, sf01).collect()}
-    assert {r.event_key for r in scan.select("event_key").collect()} == by_id
-    one = events.scan_event_store(spark, path, dt.date(2023, 6, 1), dt.date(2023, 6, 30), events.BUSIEST_PUBLISHER)
-    assert {r.event_key for r in one.collect()} == {r.event_key for r in events.id_publisher_range(spark, sf01).collect()}

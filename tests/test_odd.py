@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from ledgerline.plans import accounts, events, feeds, filtering, monitoring, refdata
+from ledgerline.plans import accounts, events, feeds, filtering, monitoring, refdata, trades
 
 JOBS = [
     (m, n)
-    for m in (accounts, filtering, events, refdata, feeds, monitoring)
+    for m in (accounts, filtering, events, refdata, feeds, monitoring, trades)
     for n in dir(m)
     if n.upper() + "_SQL" in dir(m)
 ] + [(refdata, "listing_maps"), (refdata, "canonical_export_json"), (refdata, "canonical_export_flat"),

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import accounts, events, feeds, filtering, monitoring, refdata
+from ledgerline.plans import accounts, events, feeds, filtering, monitoring, refdata, trades
 from oracle import assert_same
 
-MODULES = [accounts, filtering, events, refdata, feeds, monitoring]
+MODULES = [accounts, filtering, events, refdata, feeds, monitoring, trades]
 CASES = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES
