@@ -134,9 +134,9 @@ def archive(run: FeedRun, out_root: str) -> None:
     sinks.write_archive_listing(run.dispositions, f"{out_root}/archive_listing")
 
 
-def publish_clean(run: FeedRun, out_root: str) -> DataFrame:
+def publish_clean(run: FeedRun, out_root: str, published: DataFrame | None = None) -> DataFrame:
     """Publish the clean output under its object keys, then write and return the manifest of it."""
-    manifest = sinks.with_locations(FD.publish_manifest(run.verdicts, FD.row_counts(run.rows)))
+    manifest = sinks.with_locations(FD.publish_manifest(run.verdicts, FD.row_counts(run.rows)), published)
     sinks.write_clean(FD.clean_rows(run.rows), run.verdicts, manifest, f"{out_root}/clean")
     sinks.write_manifest(manifest, f"{out_root}/manifest")
     return manifest
@@ -199,12 +199,16 @@ def feed_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ingest_batch(t: FeedTables, out_root: str) -> DataFrame:
+#: The folders that an ingestion writes below its output root.
+OUTPUTS = ["clean", "manifest", "errors", "rejects", "archive", "archive_listing"]
+
+
+def ingest_batch(t: FeedTables, out_root: str, published: DataFrame | None = None) -> DataFrame:
     """The whole batch: validate, write clean CSV, row errors, reject reports, the publish manifest
     (after the clean output) and the raw archive (after publishing is settled); return one outcome
-    row per inbox file."""
+    row per inbox file.  ``published`` has the object keys that earlier batches have used."""
     run = run_feeds(t, materialise=True)
-    publish_clean(run, out_root)
+    publish_clean(run, out_root, published)
     sinks.write_errors(FD.row_errors(run.rows), f"{out_root}/errors")
     sinks.write_reject_reports(FD.reject_report(run.verdicts), f"{out_root}/rejects")
     archive(run, out_root)

@@ -49,7 +49,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INDEX).parquet(path)
 
 
-def read_files(index: DataFrame, schema: StructType, *conditions: Column) -> DataFrame:
+def read_files(index: DataFrame, schema: StructType | str, *conditions: Column) -> DataFrame:
     """Events of the indexed files that meet all ``conditions`` on the index columns."""
     spark = index.sparkSession
     chosen = reduce(DataFrame.where, conditions, index)
@@ -57,7 +57,7 @@ def read_files(index: DataFrame, schema: StructType, *conditions: Column) -> Dat
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def scan_ids(index: DataFrame, schema: StructType, first: str | None = None, last: str | None = None) -> DataFrame:
+def scan_ids(index: DataFrame, schema: StructType | str, first: str | None = None, last: str | None = None) -> DataFrame:
     """Events with IDs from ``first`` to ``last``, both included and compared as text, with ``position``,
     the rank by ID within the selection.  Files outside the range are not opened."""
     start, stop = F.lit(first or ""), F.lit(last or "~")

@@ -1,14 +1,13 @@
 """Continuous feed ingestion.
 
-The stream carries the inbox listing (``file_path, source, size_bytes, modified_at``) as files
-arrive; a file source with ``maxFilesPerTrigger`` bounds the work per micro-batch and, reading oldest
-files first, takes the backlog before new arrivals.  Each micro-batch runs the batch ingestion of
-:mod:`ledgerline.plans.feeds` on its files, reading their lines from the landed-lines table, and writes
-every output (clean CSV, row errors, reject reports, manifest, archive, outcomes) into a new folder
-for this attempt of batch ``N``, marked committed at the end.  Spark's checkpoint records which
-listing files each batch took, so after a stop or crash the stream resumes where it left off; readers
-take one committed attempt per batch, so no file is counted twice or skipped, and nothing already
-written is ever deleted.
+The stream carries the inbox listing (``file_path, source, size_bytes, modified_at``) as files arrive.
+However many arrive at once, they are ingested in parts of at most ``files_per_part``, oldest first by
+``(modified_at, file_path)``, each by the batch ingestion of :mod:`ledgerline.plans.feeds`.
+
+A part writes its outputs to a folder of its own and is committed when all are there; only then are they
+moved to the output root, where each object has its key.  Spark's checkpoint records which arrivals each
+micro-batch took, and the committed parts tell which of its files are done.  So a stream that is stopped
+or fails at any point resumes with the first file that is not, and leaves every output once.
 """
 
 from __future__ import annotations
@@ -16,33 +15,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans.feeds import INGEST_COLUMNS, FeedTables, ingest_batch
-from ledgerline.streaming.attempts import mark_committed, new_attempt, read_committed
+from ledgerline.plans.feeds import INGEST_COLUMNS, OUTPUTS, FeedTables, ingest_batch
+from ledgerline.streaming.attempts import committed_attempts, mark_committed, new_attempt, read_committed, release
+
+FILES_PER_PART = 1_000
 
 
 class FeedBatchIngestor:
-    """``foreachBatch`` handler: ingest one micro-batch of inbox files."""
+    """``foreachBatch`` handler: ingest the inbox files of one micro-batch, a part at a time."""
 
-    def __init__(self, lines: DataFrame, sources: DataFrame, outcomes: DataFrame, out_root: str):
+    def __init__(
+        self, lines: DataFrame, sources: DataFrame, outcomes: DataFrame, out_root: str, files_per_part: int = FILES_PER_PART
+    ):
         self.lines = lines
         self.sources = sources
         self.outcomes = outcomes
         self.out_root = out_root.rstrip("/")
+        self.files_per_part = files_per_part
+        self.parts_root = f"{self.out_root}/_parts"
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
-        listing = files.select("file_path", "source", "size_bytes", "modified_at")
-        # The batch's file names are bounded by maxFilesPerTrigger; as a literal IN filter they reach
-        # the lines table's scan, so its statistics (or partitions) skip every other file's lines.
-        paths = sorted({r.file_path for r in listing.select("file_path").collect()})
-        lines = self.lines.where(F.col("file_path").isin(paths)) if paths else self.lines.where(F.lit(False))
-        tables = FeedTables(listing, lines, self.sources, self.outcomes)
-        attempt = new_attempt(f"{self.out_root}/batches", batch_id)
-        result = ingest_batch(tables, attempt)
-        result.write.parquet(f"{attempt}/outcomes")
-        mark_committed(files.sparkSession, attempt)
+        spark = files.sparkSession
+        listing = files.select("file_path", "source", "size_bytes", "modified_at").dropDuplicates(["file_path"])
+        self._release_last(spark)
+        while True:
+            done = read_committed(spark, self.parts_root, "outcomes")
+            waiting = listing if done is None else listing.join(done.select("file_path"), "file_path", "left_anti")
+            # At most files_per_part rows; as literals their names reach the scan of the lines table,
+            # so its statistics (or partitions) skip every other file's lines.
+            part = waiting.orderBy("modified_at", "file_path").limit(self.files_per_part).collect()
+            if not part:
+                return
+            own = spark.createDataFrame(part, waiting.schema)
+            lines = self.lines.where(F.col("file_path").isin([r.file_path for r in part]))
+            attempts = committed_attempts(spark, self.parts_root)
+            published = spark.read.schema("object_key string").json(f"{self.out_root}/manifest") if attempts else None
+            attempt = new_attempt(self.parts_root, batch_id, len(attempts))
+            result = ingest_batch(FeedTables(own, lines, self.sources, self.outcomes), attempt, published)
+            result.write.parquet(f"{attempt}/outcomes")
+            mark_committed(spark, attempt)
+            self._release_last(spark)
+
+    def _release_last(self, spark: SparkSession) -> None:
+        """Move the outputs of the last committed part into place; those before it were moved already."""
+        for attempt in committed_attempts(spark, self.parts_root)[-1:]:
+            release(spark, attempt, OUTPUTS, self.out_root)
 
     def read_outcomes(self, spark: SparkSession) -> DataFrame:
-        out = read_committed(spark, f"{self.out_root}/batches", "outcomes")
+        out = read_committed(spark, self.parts_root, "outcomes")
         if out is None:
             raise RuntimeError("no micro-batch has committed yet")
         return out.select(*INGEST_COLUMNS)

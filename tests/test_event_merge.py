@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from ledgerline.streaming.attempts import committed_attempts
 from ledgerline.streaming.event_stream import EventStoreMerger
 
 SCHEMA = "event_key string, publisher_id int, seq long, clock_ms long, arrived_at timestamp"
@@ -32,11 +33,27 @@ def test_replays_add_nothing_and_retries_count_once(spark, tmp_path):
     after = {r.event_key: r for r in merger.read_store(spark).collect()}
     assert len(after) == 5
     assert {k: after[k].event_id for k in before} == before
+    by_id = sorted(after.values(), key=lambda r: r.event_id)
+    assert [r.position for r in by_id] == [1, 2, 3, 4, 5]
     # New events continue each publisher's clock: counter 2 after two events at 1000 ms.
     assert (after["EV-1-3"].hlc_ms, after["EV-1-3"].counter) == (1000, 2)
     assert (after["EV-2-2"].hlc_ms, after["EV-2-2"].counter) == (999, 1)
 
 
+def test_late_events_change_their_day_only(spark, tmp_path):
+    merger, day = EventStoreMerger(str(tmp_path / "merged")), 86_400_000
+    # The clock of publisher 1 goes back by a day, so its later events keep the first one's time.
+    merger(_batch(spark, [(1, 1, 2 * day - 1, 0), (2, 1, 5 * day, 1)] + [(1, s, day, s) for s in range(2, 5)]), 0)
+    files = {r.day: r.path for r in merger._index(spark, committed_attempts(spark, merger.root)).collect()}
+    merger(_batch(spark, [(1, 3, day, 90), (3, 1, day + 5, 91), (3, 2, day + 4, 92)]), 1)
+    now = {r.day: r.path for r in merger._index(spark, committed_attempts(spark, merger.root)[-1:]).collect()}
+    assert len(files) == len(now) == 2 and [files[d] == now[d] for d in sorted(now)] == [False, True]
+    rows = merger.read_store(spark).orderBy("position").collect()
+    assert [r.event_id for r in rows] == sorted(r.event_id for r in rows) and len(rows) == 7
+    merger(_batch(spark, [(1, 3, day, 95)]).limit(0), 2)
+    assert merger.read_store(spark).count() == 7
+
+
 def test_stream_stamping_equals_the_loop_across_chunks_and_carried_clocks(spark):
     import random
 
