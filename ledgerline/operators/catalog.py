@@ -1,14 +1,18 @@
-"""Search-index field definitions flattened into a ``path -> type`` catalog.
+"""Search-index field definitions flattened into a ``path -> type`` catalog, and compared over versions.
 
-Each input row holds one JSON definition: field names mapped to objects with ``type``,
-``properties`` (child fields) and ``fields`` (sub-fields).  The flattener parses the text once into a
-VARIANT and walks it with nested higher-order functions, :data:`LEVELS` levels in one JVM-side
-projection.  Definitions that go deeper continue in further passes until no level is left.  Rows whose text is not a JSON object yield nothing.
+A definition is a JSON document of any depth: field names mapped to objects with ``type``, ``properties``
+(child fields) and ``fields`` (sub-fields).  What counts depends on the order of the document, which
+Spark's own JSON types don't keep, so an Arrow-batched function walks each definition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterator
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Catalog types counted as numeric.
@@ -16,92 +20,57 @@ NUMERIC_TYPES = ("integer", "long", "double", "float", "short", "byte", "scaled_
 # Container types, left out of the flattened catalog by default.
 CONTAINER_TYPES = ("object", "nested")
 
-#: Levels that one projection walks.
-LEVELS = 12
-
-_ENTRY = "array<struct<path:string,type:string,sub:boolean,rest:variant>>"
-_MAP = "map<string,variant>"
+FIELDS = "array<struct<path:string,type:string,sub:boolean>>"
 
 
-def _as_map(v: Column) -> Column:
-    """The object as a map of its entries; null when the value is not an object."""
-    return F.try_variant_get(v, "$", _MAP)
+def _text(value: Any) -> str:
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return text.encode("utf-8", "replace").decode()  # half of a surrogate pair is no character
 
 
-def _entries_of(m: Column) -> Column:
-    return F.coalesce(F.map_entries(m), F.array().cast(f"array<struct<key:string,value:variant>>"))
+def _entries(fields: dict, above: str = "") -> Iterator[tuple[str, str, bool]]:
+    """(path, type, is a sub-field) in document order: an entry's own type, its properties, its sub-fields."""
+    for name, entry in fields.items():
+        if not isinstance(entry, dict):
+            continue
+        path = above + name
+        if isinstance(entry.get("type"), str):
+            yield path, entry["type"], False
+        if isinstance(entry.get("properties"), dict):
+            yield from _entries(entry["properties"], f"{path}.")
+        if isinstance(entry.get("fields"), dict):
+            for sub, declared in entry["fields"].items():
+                if isinstance(declared, dict) and declared.get("type") is not None:
+                    yield f"{path}.{sub}", declared["type"], True
 
 
-def _string_type(v: Column) -> Column:
-    """True when the object's ``type`` is a JSON string."""
-    return F.coalesce(F.to_json(F.try_variant_get(v, "$.type", "variant")).startswith('"'), F.lit(False))
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
 
-def _nothing() -> Column:
-    return F.lit(None).cast("variant").alias("rest")
+def _fields(definition: str | None, containers: bool, subs_only: bool) -> list[dict] | None:
+    """The typed paths of one definition, the last type of each; None if it isn't a JSON object."""
+    try:
+        fields = json.loads(definition or "", parse_constant=_no_number)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(fields, dict):
+        return None
+    found = {}
+    for path, kind, sub in _entries(fields):
+        if (sub or not subs_only) and (containers or kind not in CONTAINER_TYPES):
+            found[_text(path)] = {"path": _text(path), "type": _text(kind), "sub": sub}
+    return list(found.values())
 
 
-def _walk(m: Column, prefix: Column | None, depth: int) -> Column:
-    """Entries of object ``m`` (and below), each level binding its path once as a lambda variable.
+def typed_fields(definition: Column, containers: bool = False, subs_only: bool = False) -> Column:
+    """The fields of a definition as an array of (path, type, sub), null if it isn't a JSON object."""
 
-    Binding keeps the expression linear in the depth; repeating the path expression at every use
-    would make it grow exponentially.
-    """
-    empty = F.array().cast(_ENTRY)
-    objects = F.filter(_entries_of(m), lambda e: _as_map(e["value"]).isNotNull())
-    bound = F.transform(
-        objects,
-        lambda e: F.struct(
-            (e["key"] if prefix is None else F.concat(prefix, F.lit("."), e["key"])).alias("p"),
-            e["value"].alias("v"),
-        ),
-    )
+    @F.pandas_udf(FIELDS)
+    def fields(definitions: pd.Series) -> pd.Series:
+        return pd.Series([_fields(d, containers, subs_only) for d in definitions], dtype=object)
 
-    def per_entry(x: Column) -> Column:
-        path, value = x["p"], x["v"]
-        own = F.when(
-            _string_type(value),
-            F.array(
-                F.struct(
-                    path.alias("path"),
-                    F.try_variant_get(value, "$.type", "string").alias("type"),
-                    F.lit(False).alias("sub"),
-                    _nothing(),
-                )
-            ),
-        ).otherwise(empty)
-        sub_entries = F.filter(
-            _entries_of(F.try_variant_get(value, "$.fields", _MAP)),
-            lambda s: _as_map(s["value"]).isNotNull()
-            & F.try_variant_get(s["value"], "$.type", "string").isNotNull(),
-        )
-        subs = F.transform(
-            sub_entries,
-            lambda s: F.struct(
-                F.concat(path, F.lit("."), s["key"]).alias("path"),
-                F.try_variant_get(s["value"], "$.type", "string").alias("type"),
-                F.lit(True).alias("sub"),
-                _nothing(),
-            ),
-        )
-        children = F.try_variant_get(value, "$.properties", _MAP)
-        if depth + 1 < LEVELS:
-            nested = _walk(children, path, depth + 1)
-        else:
-            nested = F.when(
-                F.coalesce(F.size(children), F.lit(0)) > 0,
-                F.array(
-                    F.struct(
-                        path.alias("path"),
-                        F.lit(None).cast("string").alias("type"),
-                        F.lit(False).alias("sub"),
-                        F.try_variant_get(value, "$.properties", "variant").alias("rest"),
-                    )
-                ),
-            ).otherwise(empty)
-        return F.concat(own, subs, nested)
-
-    return F.flatten(F.transform(bound, per_entry))
+    return fields(definition)
 
 
 def flatten_definitions(
@@ -109,33 +78,43 @@ def flatten_definitions(
     definition: str = "definition",
     keys: tuple[str, ...] = ("schema_id", "index_name"),
     include_containers: bool = False,
+    subs_only: bool = False,
 ) -> DataFrame:
-    """One row per (schema, path): ``*keys, path, type, sub`` (``sub`` marks entries under ``fields``).
+    """One row per catalog and path: ``*keys, path, type, sub`` (``sub`` marks entries under ``fields``).
 
     Names are joined by '.', case and Unicode kept.  Of a key repeated in one JSON object the last value
-    counts.  A path produced twice in one document (a dotted key beside a nested one) keeps the definition
-    that comes first when each object's keys are sorted.
+    counts, and of a path that several entries give (a dotted key beside a nested one) the last type.
+    With ``subs_only`` other entries are passed over first.
     """
-    catalogs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Only a text with that many property lists can go deeper than one projection.
-    deep = not catalogs.where(F.regexp_count(F.col(definition), F.lit('"properties"')) >= LEVELS).isEmpty()
-    level = catalogs.select(*keys, F.lit(None).cast("string").alias("above"), F.try_parse_json(F.col(definition)).alias("object"))
-    flat, turn = None, 0
-    while True:
-        above = None if turn == 0 else F.col("above")
-        walked = level.select(*keys, F.posexplode(_walk(_as_map(F.col("object")), above, 0)).alias("at", "entry")).select(
-            *keys, F.struct(F.lit(turn).alias("turn"), "at").alias("pos"), "entry.path", "entry.type", "entry.sub", "entry.rest"
-        )
-        own = walked.where(F.col("rest").isNull()).drop("rest")
-        flat = own if flat is None else flat.unionByName(own)
-        level = walked.where(F.col("rest").isNotNull()).select(*keys, F.col("path").alias("above"), F.col("rest").alias("object"))
-        turn += 1
-        if not deep or level.isEmpty():
-            break
-    if not include_containers:
-        flat = flat.where(~F.col("type").isin(*CONTAINER_TYPES))
-    first = F.min_by(F.struct("type", "sub"), "pos")
-    return flat.groupBy(*keys, "path").agg(first.alias("t")).select(*keys, "path", "t.type", "t.sub")
+    fields = typed_fields(F.col(definition), include_containers, subs_only)
+    return catalogs.select(*keys, F.inline(fields))
+
+
+def version_changes(catalogs: DataFrame) -> DataFrame:
+    """What each catalog of an index adds, removes or retypes against the one before it.
+
+    ``catalogs`` has ``schema_id`` (unique), ``index_name``, ``version``, ``updated_at`` and ``definition``;
+    versions are taken by (version, updated_at, schema_id), those without a JSON object are passed over.
+    Returns ``index_name, schema_id, previous_schema_id, path, change, old_type, new_type``.
+
+    Only the versions' numbers are put in order per index; their fields meet by (catalog, path).
+    """
+    parsed = catalogs.withColumn("fields", typed_fields(F.col("definition"))).where(F.col("fields").isNotNull())
+    order = Window.partitionBy("index_name").orderBy("version", "updated_at", "schema_id")
+    steps = parsed.select(
+        "index_name", "schema_id", F.lag("schema_id").over(order).alias("previous_schema_id")
+    ).where(F.col("previous_schema_id").isNotNull())
+    types = parsed.select(F.col("schema_id").alias("of"), F.inline("fields")).drop("sub")
+    none = F.lit(None).cast("string")
+    newer = steps.join(types, F.col("schema_id") == F.col("of")).withColumns({"old_type": none, "new_type": F.col("type")})
+    older = steps.join(types, F.col("previous_schema_id") == F.col("of")).withColumns({"old_type": F.col("type"), "new_type": none})
+    both = newer.unionByName(older).groupBy("index_name", "schema_id", "previous_schema_id", "path").agg(
+        F.max("old_type").alias("old_type"), F.max("new_type").alias("new_type")
+    )
+    change = F.when(F.col("old_type").isNull(), "added").when(F.col("new_type").isNull(), "removed").otherwise("retyped")
+    return both.where(~F.col("old_type").eqNullSafe(F.col("new_type"))).select(
+        "index_name", "schema_id", "previous_schema_id", "path", change.alias("change"), "old_type", "new_type"
+    )
 
 
 def field_types(

@@ -161,6 +161,13 @@ class _Leaf:
 @dataclass
 class _Branch:
     children: dict[str, Any] = field(default_factory=dict)
+    given: int = 0  # how many of the children come first because the input has them
+
+    def ordered(self) -> list[tuple[str, Any]]:
+        """The input's fields, then new values, then new structs, so that a value written after a struct
+        has the place it would have had before it."""
+        items = list(self.children.items())
+        return items[: self.given] + sorted(items[self.given :], key=lambda i: isinstance(i[1], _Branch))
 
 
 def _quote(name: str) -> str:
@@ -195,7 +202,8 @@ class _Tree:
             {
                 f.name: _Leaf(Typed(leaf.typed.column.getField(f.name), f.dataType), False)
                 for f in leaf.typed.dtype.fields
-            }
+            },
+            len(leaf.typed.dtype.fields),
         )
 
     def write(self, path: str, typed: Typed) -> None:
@@ -236,7 +244,7 @@ class _Tree:
     def render(self, node: Any) -> Typed:
         if isinstance(node, _Leaf):
             return node.typed
-        parts = [(name, self.render(child)) for name, child in node.children.items()]
+        parts = [(name, self.render(child)) for name, child in node.ordered()]
         dtype = T.StructType([T.StructField(n, t.dtype, True) for n, t in parts])
         return Typed(F.struct(*[t.column.alias(n) for n, t in parts]), dtype)
 

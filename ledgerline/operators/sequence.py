@@ -13,7 +13,7 @@ range-partitioned sort plus per-partition offsets instead of a single-partition
 
 from __future__ import annotations
 
-from typing import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,27 +52,42 @@ def prior_chunks(keys: Sequence[str], chunk: str = "_chunk") -> Window:
     return Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_count(
-    df: DataFrame, keys: Sequence[str], order: str, flag: Column, name: str, span: int = CHUNK_SPAN
+def _running(
+    df: DataFrame, keys: Sequence[str], order: str, value: Column, name: str, span: int,
+    combine: Callable[[str], Column], join: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add ``name``: the number of rows of the key up to and including this one where ``flag`` holds."""
-    c = df.withColumn("_chunk", chunk_of(F.col(order), span)).withColumn("_flag", flag.cast("long"))
+    """Add ``name``: the values of the key up to and including this row, combined per chunk and then with
+    all chunks before."""
+    c = df.withColumn("_chunk", chunk_of(F.col(order), span)).withColumn("_value", value.cast("long"))
     local = c.withColumn(
-        "_local",
-        F.sum("_flag").over(chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)),
+        "_local", combine("_value").over(chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, 0))
     )
     summary = (
         c.groupBy(*keys, "_chunk")
-        .agg(F.sum("_flag").alias("_chunk_n"))
-        .withColumn("_before", F.coalesce(F.sum("_chunk_n").over(prior_chunks(keys)), F.lit(0)))
-        .drop("_chunk_n")
+        .agg(combine("_value").alias("_all"))
+        .withColumn("_before", combine("_all").over(prior_chunks(keys)))
+        .drop("_all")
     )
     out = join_on_keys(local, summary, [*keys, "_chunk"])
-    return out.withColumn(name, (F.col("_local") + F.col("_before")).cast("long")).drop(
-        "_chunk", "_flag", "_local", "_before"
+    return out.withColumn(name, join(F.col("_local"), F.col("_before")).cast("long")).drop(
+        "_chunk", "_value", "_local", "_before"
     )
 
 
+def running_count(
+    df: DataFrame, keys: Sequence[str], order: str, flag: Column, name: str, span: int = CHUNK_SPAN
+) -> DataFrame:
+    """Add ``name``: the number of rows of the key up to and including this one where ``flag`` holds."""
+    return _running(df, keys, order, flag, name, span, F.sum, lambda own, before: own + F.coalesce(before, F.lit(0)))
+
+
+def running_max(
+    df: DataFrame, keys: Sequence[str], order: str, value: Column, name: str, span: int = CHUNK_SPAN
+) -> DataFrame:
+    """Add ``name``: the largest whole number ``value`` of the key up to and including this row."""
+    return _running(df, keys, order, value, name, span, F.max, F.greatest)
+
+
 def previous_value(
     df: DataFrame, keys: Sequence[str], order: str, value: str, name: str, span: int = CHUNK_SPAN
 ) -> DataFrame:

@@ -209,8 +209,8 @@ def catalog_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_subfields(spark: SparkSession, root: str) -> DataFrame:
     """Only the sub-fields declared under ``fields`` entries."""
-    flat = C.flatten_definitions(_table(spark, root, "field_catalogs"), include_containers=True)
-    return flat.where("sub").select("schema_id", "path", "type")
+    flat = C.flatten_definitions(_table(spark, root, "field_catalogs"), include_containers=True, subs_only=True)
+    return flat.select("schema_id", "path", "type")
 
 
 def _typed_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -227,3 +227,8 @@ def catalog_is_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Whether each filter condition's field is numeric in its catalog."""
     typed = _typed_requests(spark, root)
     return typed.select("request_id", "cond_no", "field", C.is_numeric(F.col("type")).alias("is_numeric"))
+
+
+def catalog_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that each new version of an index's catalog adds, removes or retypes."""
+    return C.version_changes(_table(spark, root, "field_catalogs"))

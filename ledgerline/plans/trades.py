@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators import feeds as FD
+from ledgerline.operators import reconciliation as C
 from ledgerline.operators import refdata as R
+from ledgerline.operators import settlements as S
 from ledgerline.operators import trades as T
 from ledgerline.plans.events import build_event_store, stamped_events
+from ledgerline.plans.feeds import feed_tables, run_feeds
 from ledgerline.plans.refdata import REVERSE_INDEX_SQL, trading_lines
 from ledgerline.session import fresh_output_dir, use_utc
 from ledgerline.sources.tables import read_table
 
+#: Settlements before this instant teach the fail model; those from it on are scored.
+LEARN_BEFORE = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
 UNIFIED_COLUMNS = [
     "event_id", "event_key", "event_type", "account", "side", "quantity", "price", "currency", "trade_date", "venue",
     "broker", "alias_a", "alias_status", "entity_id", "isin", "cusip",
@@ -53,3 +62,21 @@ c AS (SELECT day, count(*) AS events, count(*) FILTER (WHERE alias_a IS NULL) AS
 SELECT *, missing / events AS missing_share, unknown / events AS unknown_share, ambiguous / events AS ambiguous_share
 FROM c
 """
+
+
+def cash_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, currency and day, the cash that trades should have moved against the cash reported."""
+    tables = feed_tables(spark, root)
+    return C.reconcile(C.cash_movements(FD.clean_rows(run_feeds(tables).rows), tables.sources))
+
+
+def settlement_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Settlement instructions with their confirmations and fails, and what is still open on either side."""
+    use_utc(spark)
+    return S.match_settlements(read_table(spark, root, "trade_events"))
+
+
+def settlement_fail_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance of failing for every later settlement, learnt from the earlier ones."""
+    use_utc(spark)
+    return S.fail_probabilities(read_table(spark, root, "trade_events"), LEARN_BEFORE)

@@ -61,7 +61,7 @@ def test_criterion_names_in_lower_case(spark):
 def test_terms_values():
     assert V.parse_terms("f", "oak,elm,sil*ver fir").values == ("oak", "elm", "sil,ver fir")
     assert V.parse_terms("f", "pine*cone") == V.Terms(("pine,cone",), False)
-    assert V.parse_terms("f", " one , , *two , ").values == ("one", ",two")
+    assert V.parse_terms("f", "reed ,, *moss,  ").values == ("reed", ",moss")
     with pytest.raises(V.FilterValueError, match="^Invalid value for field f$"):
         V.parse_terms("f", "   ")
     with pytest.raises(V.FilterValueError, match="^Missing value for field: f$"):
@@ -70,7 +70,7 @@ def test_terms_values():
 
 def test_numeric_values():
     assert [V.parse_number("f", x) for x in ("7", "  0.625 ", "-80.5")] == [7.0, 0.625, -80.5]
-    for bad in ("abc", "NaN", "1,5", "Infinity"):
+    for bad in ("ten", "NaN", "6,25", "-Infinity"):
         with pytest.raises(V.FilterValueError, match="^Expected a numeric value for field: f$"):
             V.parse_number("f", bad)
     with pytest.raises(V.FilterValueError, match="^Missing value for field f$"):
@@ -79,16 +79,16 @@ def test_numeric_values():
 
 def test_date_values():
     assert V.parse_date_range("f", " 2021-03-05 ,  2022-08-19 ") == (dt.date(2021, 3, 5), dt.date(2022, 8, 19))
-    for bad in ("", "2024-01-01", "2024-01-01,2024-02-01,2024-03-01", "2024-01-01,,", "2023-02-30,2023-03-01"):
+    for bad in ("", "2019-07-11", "2019-07-11,2019-07-12,2019-07-13", "2019-07-11, ,", "2021-06-31,2021-07-01"):
         with pytest.raises(V.FilterValueError, match="^Expected two comma-separated date values for f$"):
             V.parse_date_range("f", bad)
 
 
 def test_column_parser_agrees_with_python_parser(spark):
     # Made-up filter requests covering each value rule.
-    raws = [("terms", "one,two,th*ree"), ("terms", " one , , *two , "), ("terms", "  "), ("terms", None),
-            ("numeric", " 3.5 "), ("numeric", "1,5"), ("numeric", None), ("dates", "2024-01-01,2024-02-01"),
-            ("dates", "2024-01-01,,"), ("dates", None)]
+    raws = [("terms", "fen,bog*mire"), ("terms", "reed ,, *moss,  "), ("terms", "  "), ("terms", None),
+            ("numeric", " 12.75"), ("numeric", "6,25"), ("numeric", None), ("dates", "2018-12-30 , 2019-07-11"),
+            ("dates", "2019-07-11, ,"), ("dates", None)]
     df = spark.createDataFrame([(i, 1, "f", k, r) for i, (k, r) in enumerate(raws)],
                                "request_id long, cond_no int, field string, kind string, raw string")
     got = {r.request_id: r for r in FL.parse_requests(df).collect()}
@@ -278,3 +278,47 @@ def test_catalog_flatten_equals_python_walk(spark, data_root, folder):
             want |= {(sid, p, t) for p, t in _flat(d).items() if t not in ("object", "nested")}
     got = {(r.schema_id, r.path, r.type) for r in filtering.catalog_flatten(spark, root).collect()}
     assert got == want
+
+
+def test_of_a_path_given_twice_the_last_type_counts(spark):
+    texts = [
+        (1, '{"b": {"type": "text", "fields": {"x": {"type": "byte"}}, "properties": {"x": {"type": "long"}}}}'),
+        (2, '{"z.y": {"type": "date"}, "z": {"properties": {"y": {"type": "short"}}}}'),
+        (3, '{"z": {"\\u0070roperties": {"y": {"type": "short"}}}, "z.y": {"type": "object"}, "a": NaN}'),
+        (4, '{"z": {"\\u0070roperties": {"y": {"type": "short"}}}, "z.y": {"type": "object"}}'),
+        (5, '{"z": {"fields": {"y": {"type": "byte"}}}, "z.y": {"type": "float"}}'),
+    ]
+    df = spark.createDataFrame([(i, "idx", t) for i, t in texts], "schema_id long, index_name string, definition string")
+    got = {(r.schema_id, r.path, r.type) for r in C.flatten_definitions(df).collect()}
+    assert got == {(1, "b", "text"), (1, "b.x", "byte"), (2, "z.y", "short"), (4, "z.y", "short"), (5, "z.y", "float")}
+    subs = {(r.schema_id, r.path, r.type) for r in C.flatten_definitions(df, subs_only=True).collect()}
+    assert subs == {(1, "b.x", "byte"), (5, "z.y", "byte")}
+
+
+def test_changes_applied_in_order_give_the_last_version(spark, data_root):
+    import os
+
+    made_up = [
+        (7, "i", 1, '{"a": {"type": "text"}, "b": {"type": "long"}}'), (3, "i", 2, "{}"), (5, "i", 2, "[1]"),
+        (9, "i", 3, '{"a": {"type": "date"}}'), (8, "i", 4, '{"a": {"type": "Date"}}'), (1, "I", 9, '{"q": {"type": "text"}}'),
+    ]
+    df = spark.createDataFrame([(*r, None) for r in made_up], "schema_id long, index_name string, version int, definition string, updated_at timestamp")
+    assert sorted(tuple(r)[1:] for r in C.version_changes(df).collect()) == [
+        (3, 7, "a", "removed", "text", None), (3, 7, "b", "removed", "long", None), (8, 9, "a", "retyped", "date", "Date"),
+        (9, 3, "a", "added", None, "date"),
+    ]
+    catalogs = spark.read.parquet(os.path.join(data_root, "sf0.01", "field_catalogs.parquet"))
+    flat, changes = C.flatten_definitions(catalogs).toPandas(), C.version_changes(catalogs).toPandas()
+    valid = catalogs.where(C.typed_fields(catalogs["definition"]).isNotNull()).toPandas()
+    valid = valid.sort_values(["version", "updated_at", "schema_id"])
+    paths = {sid: dict(zip(g.path, g.type)) for sid, g in flat.groupby("schema_id")}
+    for _, versions in valid.groupby("index_name"):
+        ids = versions.schema_id.tolist()
+        state = dict(paths.get(ids[0], {}))
+        for sid in ids[1:]:
+            for change in changes[changes.schema_id == sid].itertuples():
+                assert state.pop(change.path, None) == change.old_type
+                if change.new_type is not None:
+                    state[change.path] = change.new_type
+        assert state == paths.get(ids[-1], {})
+    assert len(changes)

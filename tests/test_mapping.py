@@ -228,3 +228,13 @@ def test_mapping_is_one_projection_without_exchange(spark, sf01):
 def test_numbers_with_digit_separators_are_refused(text, kind):
     with pytest.raises(MappingError):
         constant_literal(text, kind)
+
+
+def test_value_and_struct_have_one_order_for_either_order_of_rules(spark):
+    rules = [{"from": "lastName", "to": "who.name"}, {"from": "firstName", "to": "who"}, {"from": "email", "to": "who.mail.addr"}]
+    people = spark.createDataFrame([("Ann", "Moe", "a@x")], "firstName string, lastName string, email string")
+    for order in (rules, rules[::-1]):
+        with pytest.warns(MappingWarning, match="who"):
+            who = apply_mappings(people, order).select("who")
+        assert who.schema["who"].dataType.simpleString() == "struct<name:string,mail:struct<addr:string>>"
+        assert who.first().who == ("Moe", ("a@x",))
