@@ -258,3 +258,18 @@ def test_empty_tables(docs, spark):
         shuffled_shards(none, 3), grade_texts(none, labels), taken_tokens(pieces, sized), language_model.score_texts(none, F.lit(False)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_documents_of_shared_passages_meet_in_proportion(spark, monkeypatch):
+    """Own words beside passages that many others have: the number of pairs compared must not explode."""
+    from ledgerline.llm import near_duplicates as N
+
+    met = []
+    possible = N._possible
+    monkeypatch.setattr(N, "_possible", lambda pairs, *rest: met.append(pairs.distinct().count()) or possible(pairs, *rest))
+    passages = [invented(3000 + i, 60) for i in range(8)]
+    rows = [(i, f"{passages[i % 8]} {invented(4000 + i, 60)} {passages[(i // 8) % 8]}") for i in range(1200)]
+    for n in (300, 1200):
+        groups = N.near_duplicates(spark.createDataFrame(rows[:n], "doc_id long, text string"))
+        assert groups.where("not kept").isEmpty()
+    assert sum(met) <= 1200
