@@ -18,5 +18,7 @@ def first_known(column: str, order: str = "arrived_at") -> Column:
 
 
 def merged_events(events: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``event_key`` and ``columns``, one row per event."""
-    return events.groupBy("event_key").agg(*[first_known(c) for c in columns])
+    """``event_key`` and ``columns``, one row per event; of events without ``arrived_at``, the smallest
+    known value of each column counts."""
+    timed = "arrived_at" in events.columns
+    return events.groupBy("event_key").agg(*[first_known(c, "arrived_at" if timed else c) for c in columns])
