@@ -6,6 +6,8 @@ A key lives in one part, chosen by its hash; a task fills a part on its own.  A
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 from ledgerline.llm.words import mix
@@ -40,10 +42,24 @@ def filled(entries: list[tuple[np.ndarray, int]], most_bytes: int | None = None)
 
 class BitFilter:
     def __init__(self, parts: list[bytes]):
-        sizes = np.array([len(p) * 8 for p in parts], np.uint64)
-        self.masks, self.starts = sizes - np.uint64(1), np.cumsum(sizes) - sizes
+        self._allot([len(p) for p in parts])
         self.bits = np.frombuffer(b"".join(parts), np.uint8)
 
+    @classmethod
+    def streamed(cls, lengths: list[int], parts: Iterable[tuple[int, bytes]]) -> BitFilter:
+        """A filter put together from ``(part, bits)`` as they come, so that only one part is held twice."""
+        made = cls.__new__(cls)
+        made._allot(lengths)
+        made.bits = np.zeros(sum(lengths), np.uint8)
+        for part, bits in parts:
+            at = int(made.starts[part]) // 8
+            made.bits[at : at + len(bits)] = np.frombuffer(bits, np.uint8)
+        return made
+
+    def _allot(self, lengths: list[int]) -> None:
+        sizes = np.array(lengths, np.uint64) * np.uint64(8)
+        self.masks, self.starts = sizes - np.uint64(1), np.cumsum(sizes) - sizes
+
     def holds(self, keys: np.ndarray, tag: int) -> np.ndarray:
         part = part_of(keys, len(self.masks))
         masks, starts = self.masks[part], self.starts[part]

@@ -129,6 +129,30 @@ def train(docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     ), parts
 
 
+def _range(rows: DataFrame, parts: int) -> tuple[BitFilter, int, np.ndarray, np.ndarray]:
+    """One range of the model, for a broadcast: filter, highest level, and its words in order with their counts.
+
+    Rows arrive one partition at a time and are copied to their place at once.
+    """
+    sizes = rows.select("part", "highest", "distinct", F.octet_length("bits").alias("size")).collect()
+    lengths = [8] * parts
+    for row in sizes:
+        lengths[row.part] = row.size
+    words = np.zeros(sum(row.distinct for row in sizes), [("key", np.uint64), ("count", np.int64)])
+
+    def arriving() -> Iterator[tuple[int, bytes]]:
+        at = 0
+        for row in rows.select("part", "bits", "keys", "counts").toLocalIterator():
+            own = words[at : at + len(row["keys"]) // 8]
+            own["key"], own["count"] = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row.counts, np.int64)
+            at += len(own)
+            yield row.part, row.bits
+
+    table = BitFilter.streamed(lengths, arriving())
+    words.sort(order="key")
+    return table, max((row.highest for row in sizes), default=0), words["key"].copy(), words["count"].copy()
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probability of every text under a model learnt from the rows where ``held_out`` is false.
 
@@ -147,14 +171,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     total, distinct, size = merged.agg(*sums).first()
     passes = min(parts, max(1, -(-distinct // MAX_WORDS), -(-size // FILTER_BYTES)))
     for turn in range(passes):
-        bits, keys, counts, highest = {}, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
-        for row in merged.where(F.col("part") % passes == turn).toLocalIterator():
-            bits[row.part], highest = bytes(row.bits), max(highest, row.highest)
-            keys.append(np.frombuffer(bytes(row["keys"]), np.uint64))
-            counts.append(np.frombuffer(bytes(row.counts), np.int64))
-        keys, counts = np.concatenate(keys), np.concatenate(counts)
-        order = np.argsort(keys)
-        model = spark.sparkContext.broadcast((BitFilter([bits.get(p, bytes(8)) for p in range(parts)]), highest, keys[order], counts[order]))
+        model = spark.sparkContext.broadcast(_range(merged.where(F.col("part") % passes == turn), parts))
 
         def scan(batches, model=model, first=turn == 0, last=turn == passes - 1):
             table, highest, known, times = model.value
@@ -186,15 +203,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 })
 
         schema = "doc_id long, held_out boolean, n_known long, gain double, "
-        if turn == passes - 1:
-            scans = marked.mapInArrow(scan, schema + "n_tokens long, score double")
-        else:
-            done = scratch.keep(marked.mapInArrow(scan, schema + "text string, levels binary"))
-            model.unpersist()
-            if turn:
-                scratch.drop(marked)
-            marked = done
+        more = "n_tokens long, score double" if turn == passes - 1 else "text string, levels binary"
+        done = scratch.keep(marked.mapInArrow(scan, schema + more))
+        # The scores are written, so that no later step needs this range, not even after a lost executor.
+        model.destroy()
+        if turn:
+            scratch.drop(marked)
+        marked = done
     base = F.col("gain") - F.col("n_tokens") * float(np.log10(total + distinct + 1))
-    return scans.select(
+    return marked.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
     )
