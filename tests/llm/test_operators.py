@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontaminate, language_model, top_k, web_archive
+from ledgerline.llm import decontaminate, language_model, licences, top_k, web_archive
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.external_shuffle import shuffled_shards
 from ledgerline.llm.licences import find_licences
@@ -224,6 +224,44 @@ def test_licence_notices(spark):
     assert {r.doc_id: r.families for r in found} == {0: ["MIT"], 1: ["Apache-2.0"], 2: [], 3: [], 4: [], 5: ["CC-BY-NC", "GPL"]}
 
 
+def test_licence_wording_over_several_lines(spark):
+    prose = invented(5, 3000)
+    rows = {
+        "/*\n * Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated"
+        " documentation files (the \"Software\"), to deal\n * in the Software\n */": (["MIT"], 0),
+        "This code is made available under the GNU General\nPublic License. Enjoy.": (["GPL"], 0),
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following"
+        " conditions are met:": (["BSD"], 0),
+        "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0\nimport os": (["Apache-2.0", "MIT"], 0),
+        f"{prose}\nReleased under the MIT License.\n{prose}": (["MIT"], 0),
+        "Released under the Eclipse Public License 2.0.": ([], 1),
+        "Distributed under the Example Widget License.": ([], 1),
+        f"{prose} license {prose}": ([], 0),
+        "Er fuhr mit dem Auto zur Stelle, um die License mit nach Hause zu nehmen.": ([], 0),
+        "She got a license for her dog. Permission was refused at first.": ([], 0),
+        " \n\n ": ([], 0),
+    }
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(rows)], "doc_id long, text string, grams int, statement int")
+    found = {r.doc_id: (r.families, r.unknown) for r in find_licences(docs).collect()}
+    assert found == dict(enumerate(rows.values()))
+    assert find_licences(docs.where("false")).count() == 0
+
+
+def test_licence_notices_in_new_phrasings(spark):
+    """Accuracy on phrasings that the classifier was not trained on."""
+    phrasings = ["We publish all code of this project under the {}.", "Use, copying and sale are governed by the {}, see below.", "License: {}"]
+    rows = [(f, p.format(name)) for f, names in licences.NAMES.items() for name in names for p in phrasings]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.families for r in find_licences(docs).collect()}
+    assert sum(found[i] == [f] for i, (f, _) in enumerate(rows)) >= 0.9 * len(rows)
+    assert all(found[i] in ([f], []) for i, (f, _) in enumerate(rows))
+
+
+def test_every_template_holds_a_sign_of_its_licence():
+    templates = [t for texts in (*licences.NAMES.values(), *licences.WORDING.values()) for t in texts]
+    assert [t for t in templates if not re.search(licences.SIGNS, t)] == []
+
+
 @pytest.mark.parametrize("most", [6_000_000, 40])
 def test_language_model_scores(docs, texts, monkeypatch, most):
     monkeypatch.setattr(language_model, "MAX_WORDS", most)
