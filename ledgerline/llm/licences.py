@@ -84,6 +84,7 @@ OTHERS = [
     "He lost his driving license.", "The bar lost its license after the complaint.", "Permission to enter was granted by the mayor.",
     "The license plate was stolen.", "A licensed doctor must sign the form.", "They asked the owner for permission to use the hall.",
     "The city issued the restaurant a license to sell wine.", "The new law will redistribute the land.",
+    "Sie kam mit der License ihres Bruders an.", "Die Firma gab die License mit dem Vertrag ab.",
 ]
 #: Every notice to be found holds one of these; texts without them are not classified.
 SIGNS = r"(?i)\b(?:licen[cs]|permission|redistribut|[al]?gpl|mpl-|apache|mozilla|bsd|cc.by|creative commons)"
