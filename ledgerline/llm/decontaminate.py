@@ -157,7 +157,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
 def remove_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` with every hit span cut out of ``text``; other columns and all other text stay as they are.
 
-    A document that consists of hits alone keeps an empty text.  ``n_chars``, where present, follows.
+    A document that consists of hits alone keeps an empty text.  ``n_chars``, where present, follows.  Null and
+    empty texts stay as they are, equal texts are cut alike, and columns may have any names.
     """
 
     def cut(batches):
@@ -177,6 +178,8 @@ def remove_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     hit = found.where(F.size("spans") > 0).select("doc_id", "spans")
     cleaned = docs.select("doc_id", "text").join(hit, "doc_id").mapInArrow(cut, "doc_id long, cut_text string")
-    text = F.coalesce("cut_text", "text")
-    changed = {"text": text} | ({"n_chars": F.coalesce(F.length("cut_text").cast("long"), "n_chars")} if "n_chars" in docs.columns else {})
-    return docs.join(cleaned, "doc_id", "left").withColumns(changed).select(docs.columns)
+    # Both sides are named, so that columns of the caller cannot clash with the new text.
+    changed = {"text": F.coalesce("new.cut_text", "old.text"), "n_chars": F.coalesce(F.length("new.cut_text").cast("long"), "old.n_chars")}
+    return docs.alias("old").join(cleaned.alias("new"), "doc_id", "left").select(
+        *[changed.get(c, F.col(f"old.`{c}`")).alias(c) for c in docs.columns]
+    )

@@ -37,7 +37,8 @@ def _fisher_yates(n: int, seed: list[int]) -> np.ndarray:
 def shuffled_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
     """Write all rows of ``docs`` in random order to ``shards`` shards whose row counts differ by one at most.
 
-    ``docs`` needs ``doc_id`` (unique, never null) and ``text`` (may be null); every column is kept, and
+    ``docs`` needs ``doc_id`` (never null) and ``text`` (may be null).  Rows of one id are told apart by their
+    text, so reruns agree as long as rows equal in both are copies.  Every column is kept, and
     columns named ``shard`` or ``slot`` are replaced.  Returns the written table, partitioned on disk by
     ``shard`` (from 0), with each row's ``slot`` in its shard (from 0, without gaps).  An empty table gives
     an empty result.
@@ -48,7 +49,7 @@ def shuffled_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame
     buckets = max(LEAST_BUCKETS, -(-size // BUCKET_BYTES), -(-rows // BUCKET_ROWS))
     records = docs.select(
         F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets)).alias("bucket"),
-        F.col("doc_id").alias("key"), F.struct(*columns).alias("record"),
+        F.col("doc_id").alias("key"), F.xxhash64("text").alias("tie"), F.struct(*columns).alias("record"),
     )
     # One small row per bucket: where the bucket starts in the order of all records.
     starts = records.groupBy("bucket").agg(F.count("*").alias("n")).select(
@@ -56,7 +57,7 @@ def shuffled_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame
     )
 
     def shuffle(table: pa.Table) -> pa.Table:
-        table = table.sort_by("key")
+        table = table.sort_by([("key", "ascending"), ("tie", "ascending")])
         order = _fisher_yates(len(table), [seed, table.column("bucket")[0].as_py()])
         return table.take(pa.array(order)).append_column("at", pa.array(np.arange(len(table))))
 

@@ -119,14 +119,16 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """The mix as documents: one row per document and copy, its text made of the tokens taken, in order.
 
     All columns of ``docs`` are kept; ``n_chars``, where present, follows the text.  A document of which
-    nothing was taken is left out.
+    nothing was taken is left out, and so are null, empty and blank texts.  Columns may have any names.
     """
     parts = pieces.groupBy("doc_id", "copy").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("parts"))
-    words = F.regexp_extract_all("text", F.lit(_TOKEN), F.lit(0))
-    whole = (F.size("parts") > 0) & (F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["stop"] - p["start"]) == F.regexp_count("text", F.lit(_TOKEN)))
-    cut = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(words, p["start"].cast("int") + 1, (p["stop"] - p["start"]).cast("int")))), " ")
-    text = F.when(whole, F.col("text")).otherwise(cut)
-    joined = docs.join(parts, "doc_id").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.length("text").cast("long"))
-    return joined.select(docs.columns)
+    # Both sides are named, so that columns of the caller cannot clash with those of the mix.
+    words, taken = F.regexp_extract_all("old.text", F.lit(_TOKEN), F.lit(0)), F.col("mix.parts")
+    n_taken = F.aggregate(taken, F.lit(0).cast("long"), lambda n, p: n + p["stop"] - p["start"])
+    cut = F.transform(taken, lambda p: F.slice(words, p["start"].cast("int") + 1, (p["stop"] - p["start"]).cast("int")))
+    whole = (F.size(taken) > 0) & (n_taken == F.regexp_count("old.text", F.lit(_TOKEN)))
+    text = F.when(whole, F.col("old.text")).otherwise(F.array_join(F.flatten(cut), " "))
+    joined = docs.alias("old").join(parts.alias("mix"), "doc_id").select(
+        *[text.alias(c) if c == "text" else F.col(f"old.`{c}`") for c in docs.columns]
+    )
+    return joined.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else joined

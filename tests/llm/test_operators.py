@@ -215,6 +215,29 @@ def test_mix_meets_targets(spark):
     assert mixed.agg(F.sum(F.regexp_count("text", F.lit(SPACED)))).first()[0] == sum(took.values())
 
 
+def test_columns_of_any_name_pass_through(spark):
+    rows = [(i, invented(i, 40), f"s{i % 2}", "cut", 7, "parts", 40, "dotted") for i in range(60)] + [(99, None, None, None, None, None, None, None)]
+    schema = "doc_id long, text string, source string, cut_text string, copy int, parts string, n_chars long, `a.b` string"
+    docs = spark.createDataFrame(rows, schema)
+    items = spark.createDataFrame([(1, rows[3][1])], "item_id long, text string")
+    cleaned = {r.doc_id: r for r in decontaminate.remove_spans(docs, decontaminate.find_contamination(docs, items)).collect()}
+    assert (cleaned[3].text.strip(), cleaned[3].n_chars) == ("", len(cleaned[3].text)) and len(cleaned) == 61
+    assert all(tuple(cleaned[r[0]]) == r for r in rows if r[0] != 3)
+    pieces, _ = mix_sources(docs, block=16)
+    mixed = mixed_documents(docs, pieces)
+    assert mixed.columns == docs.columns
+    assert {tuple(r)[3:6] + (r["a.b"],) for r in mixed.collect()} == {("cut", 7, "parts", "dotted")}
+
+
+def test_shards_of_repeated_ids_agree(spark):
+    rows = [(i % 20, f"text {i % 50}") for i in range(200)]
+    runs = [
+        [tuple(r) for r in shuffled_shards(spark.createDataFrame(order, "doc_id long, text string").repartition(n), 3).orderBy("shard", "slot").collect()]
+        for n, order in ((2, rows), (7, rows[::-1]))
+    ]
+    assert runs[0] == runs[1] and len(runs[0]) == 200
+
+
 def test_licence_notices(spark):
     rows = [
         "Intro.\nReleased under the MIT License.\nMore.", "Licensed under the Apache License, Version 2.0.", "He lost his driving license.",
