@@ -14,7 +14,7 @@ from ledgerline.operators import settlements as S
 from ledgerline.operators import trades as T
 from ledgerline.plans.events import build_event_store, stamped_events
 from ledgerline.plans.feeds import feed_tables, run_feeds
-from ledgerline.plans.refdata import REVERSE_INDEX_SQL, trading_lines
+from ledgerline.plans.refdata import REVERSE_INDEX_SQL as _POINTERS_SQL, trading_lines
 from ledgerline.session import fresh_output_dir, use_utc
 from ledgerline.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def unified_trade_events(spark: SparkSession, root: str) -> DataFrame:
 
 _SPACE = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 _OWNERS_CTE = f"""
-WITH pointers AS ({REVERSE_INDEX_SQL}),
+WITH pointers AS ({_POINTERS_SQL}),
 owners AS (SELECT alias AS alias_a, count(DISTINCT entity_id) AS owners, min(entity_id) AS entity_id
            FROM pointers WHERE alias_type = 'alias_a' GROUP BY alias),
 known AS (SELECT event_key, any_value(clock_ms) AS clock_ms, nullif(trim(arg_min(alias_a, arrived_at), {_SPACE}), '') AS alias_a
