@@ -10,7 +10,7 @@ import datetime as _dt
 from dataclasses import dataclass
 from typing import Any, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -179,176 +179,140 @@ def _event_key(column: Column, dtype: T.DataType, kind: str) -> Column:
     return column.cast("string")
 
 
-# Request-side tables up to this many condition rows are broadcast into joins with event data.
-BROADCAST_CONDITION_ROWS = 1_000_000
+def _periods(first: Column, stop: Column) -> dict[str, Column]:
+    """The days from ``first`` to before ``stop`` as the fewest whole years, whole months and single days,
+    each named by its first day."""
 
+    def whole(unit: str, months: int, low: Column, high: Column) -> tuple[Column, Column]:
+        start = F.trunc(low, unit)
+        start, end = F.when(start == low, low).otherwise(F.add_months(start, months)), F.trunc(high, unit)
+        return F.when(start < end, start).otherwise(high), F.when(start < end, end).otherwise(high)
 
-def count_request_matches(
-    typed_requests: DataFrame,
-    events: DataFrame,
-    fields: Sequence[tuple[str, str]],
-    small_requests: bool = False,
-) -> DataFrame:
+    def starts(low: Column, high: Column, step: str) -> Column:
+        steps = F.sequence(low, F.date_sub(high, 1), F.expr(f"interval 1 {step}"))
+        return F.when(low < high, steps).otherwise(F.array().cast("array<date>"))
+
+    month, month_end = whole("month", 1, first, stop)
+    year, year_end = whole("year", 12, month, month_end)
+    return {
+        "year": starts(year, year_end, "year"),
+        "month": F.concat(starts(month, year, "month"), starts(year_end, month_end, "month")),
+        "day": F.concat(starts(first, month, "day"), starts(month_end, stop, "day")),
+    }
+
+
+# Values that requests ask for are broadcast into joins with event data up to this many rows.
+BROADCAST_KEYS = 1_000_000
+
+
+def count_request_matches(typed_requests: DataFrame, events: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
     """Count, per valid ``filtered`` request, the events passing all of its conditions.
 
     ``typed_requests`` has one row per condition: ``request_id, cond_no, field, kind`` (the kind
     derived from the catalog type) and the parsed values of :func:`parse_requests`.  ``fields`` lists
     the distinct ``(field, kind)`` pairs in use, all columns of ``events``.
 
-    No request is ever paired with every event.  The exact count of every condition comes from a
-    per-key histogram of the events: summed over the terms or the number of an equality condition,
-    and read from a dense per-day running total at both ends of a date range.  A one-condition
-    request is answered from that count alone; a longer one joins the events only on its most
-    selective equality condition (a date range only when it has none, then by the days of the range
-    present in the data) and checks the rest on the joined rows, reading each event's match keys from
-    one map of the filtered fields.
-
-    ``small_requests`` (a caller's size check, see :data:`BROADCAST_CONDITION_ROWS`) broadcasts the
-    request-side tables into the joins with event data, so the event side is never shuffled for them.
+    No request is ever paired with events.  Every request is turned into the combinations of values that
+    pass it, a date range into whole years, whole months and days, so each passing event has exactly one
+    of them.  The events are counted once per combination of fields that requests use, and each request
+    adds up the counts of its combinations.  So the work grows with the events and with the requests, not
+    with their product.
     """
-
-    def req(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small_requests else df
-
-    ev_schema = events.schema
-    key_cols = {f"{k}:{f}": _event_key(F.col(f), ev_schema[f].dataType, k) for f, k in fields}
-
-    # One map of match keys per event; read by the histogram, the day spans and the pair join.  Each
-    # reader scans only the filtered columns, which is cheaper than shuffling and writing every event.
-    tag_map = F.create_map(*[x for n, c in key_cols.items() for x in (F.lit(n), c)])
-    values = events.select(F.lit(1).alias("_w"), tag_map.alias("_vals"))
-    unpivoted = values.select("_w", "_vals", F.explode("_vals").alias("_tag", "_key")).where(
-        F.col("_key").isNotNull()
-    )
-    hist = unpivoted.groupBy("_tag", "_key").agg(F.sum("_w").alias("_n"))
-
-    # Every condition's exact count.  Equality conditions: the sum of the histogram over their keys.
-    conds = typed_requests.withColumn("_tag", F.concat(F.col("kind"), F.lit(":"), F.col("field")))
-    eq_keys = conds.where(F.col("kind") != "dates").select(
-        "request_id",
-        "cond_no",
-        "_tag",
-        F.explode(
-            F.when(F.col("kind") == "terms", F.array_distinct("terms")).otherwise(
-                F.array(
-                    F.when(F.col("number") == 0, F.lit("0.0")).otherwise(F.col("number").cast("string"))
-                )
-            )
-        ).alias("_key"),
+    checkpoint_root(events.sparkSession)
+    tags = [f"{kind}:{field}" for field, kind in fields]
+    keys = {t: _event_key(F.col(f), events.schema[f].dataType, k) for t, (f, k) in zip(tags, fields)}
+    dates = [t for t in tags if t.startswith("dates:")]
+    # A slot is a text that events are matched on; a date has three, its year, its month and itself.
+    slots: dict[tuple[str, str], Column] = {}
+    for tag in tags:
+        day = keys[tag].cast("date")
+        for unit in ("year", "month", "day") if tag in dates else ("",):
+            slots[tag, unit] = (day if unit == "day" else F.trunc(day, unit)).cast("string") if unit else keys[tag]
+    number = {slot: i for i, slot in enumerate(slots)}
+
+    wanted = _wanted_combinations(typed_requests, tags, number, _day_spans(events, {t: keys[t] for t in dates}))
+    wanted = wanted.checkpoint(eager=True)
+
+    # Values that no request asks for count as none, which leaves few different events.
+    asked = wanted.select(F.explode(F.arrays_zip("_slots", "_keys")).alias("_k")).select("_k.*").distinct().checkpoint(eager=True)
+    known = events.select(*[c.alias(f"_s{i}") for i, c in enumerate(slots.values())])
+    sizes = {r["_slots"]: r["count"] for r in asked.groupBy("_slots").count().collect()}
+    for i in range(len(slots)):
+        if i not in sizes:
+            known = known.withColumn(f"_s{i}", F.lit(None).cast("string"))
+        elif sizes[i] <= BROADCAST_KEYS:
+            own = asked.where(F.col("_slots") == i).select(F.col("_keys").alias(f"_s{i}"), F.lit(True).alias("_asked"))
+            known = known.join(F.broadcast(own), f"_s{i}", "left").withColumn(f"_s{i}", F.when(F.col("_asked"), F.col(f"_s{i}"))).drop("_asked")
+    names = [f"_s{i}" for i in range(len(slots))]
+    profiles = known.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).select("_n", F.array(*names).alias("_vals"))
+
+    # At most one per combination of filtered fields, whatever the number of requests.
+    used = [r["_slots"] for r in wanted.select("_slots").distinct().collect()]
+    if not used:
+        return typed_requests.select("request_id", F.lit(0).cast("long").alias("matched")).distinct()
+    complete = F.filter(
+        F.array(*[F.array(*[F.lit(i) for i in u]) for u in used]),
+        lambda u: F.forall(u, lambda i: F.get("_vals", i).isNotNull()),
     )
-    eq_counts = (
-        hist.join(req(eq_keys), ["_tag", "_key"])
-        .groupBy("request_id", "cond_no")
-        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("_cnt"))
+    found = profiles.select("_n", "_vals", F.explode(complete).alias("_slots")).select(
+        "_n", "_slots", F.transform("_slots", lambda i: F.get("_vals", i)).alias("_keys")
     )
-    # Date ranges: a dense running total per day over the days the data spans (bounded by the
-    # calendar, not by the data), read at both ends of each range with equi-joins.
-    day_hist = hist.where(F.col("_tag").startswith("dates:")).select(
-        "_tag", F.col("_key").cast("date").alias("_day"), "_n"
-    )
-    spans = day_hist.groupBy("_tag").agg(F.min("_day").alias("_dmin"), F.max("_day").alias("_dmax"))
-    dense = (
-        spans.select("_tag", "_dmin", "_dmax", F.explode(F.sequence("_dmin", "_dmax")).alias("_day"))
-        .join(day_hist, ["_tag", "_day"], "left")
-        .withColumn(
-            "_cum",
-            F.sum(F.coalesce("_n", F.lit(0))).over(
-                Window.partitionBy("_tag").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
-            ),
-        )
-        .select("_tag", "_day", "_cum")
-    )
-    date_conds = conds.where(F.col("kind") == "dates").join(spans, "_tag", "left")
-    hi = F.least("date_to", "_dmax")
-    lo = F.date_sub(F.greatest("date_from", "_dmin"), 1)
-    upper = dense.select("_tag", F.col("_day").alias("_hi"), F.col("_cum").alias("_cum_hi"))
-    lower = dense.select("_tag", F.col("_day").alias("_lo"), F.col("_cum").alias("_cum_lo"))
-    date_counts = (
-        date_conds.withColumn("_hi", hi)
-        .withColumn("_lo", lo)
-        .join(upper, ["_tag", "_hi"], "left")
-        .join(lower, ["_tag", "_lo"], "left")
-        .select(
-            "request_id",
-            "cond_no",
-            F.when(F.col("_hi") < F.col("_dmin"), F.lit(0))
-            .when(F.col("_lo") >= F.col("_hi"), F.lit(0))
-            .otherwise(F.coalesce("_cum_hi", F.lit(0)) - F.coalesce("_cum_lo", F.lit(0)))
-            .cast("long")
-            .alias("_cnt"),
-        )
-    )
-    cond_counts = eq_counts.unionByName(date_counts)
-    all_conds = conds.select("request_id", "cond_no", "kind").join(
-        cond_counts, ["request_id", "cond_no"], "left"
-    ).select("request_id", "cond_no", (F.col("kind") == "dates").alias("_is_date"), F.coalesce("_cnt", F.lit(0)).alias("_cnt"))
-    # The driver is the most selective equality condition; a date range only when there is none.
-    per_request = all_conds.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("_nconds"),
-        F.min_by(F.struct("cond_no", "_cnt"), F.struct("_is_date", "_cnt", "cond_no")).alias("_driver"),
+    combination = wanted.select(F.xxhash64("_slots", "_keys").alias("_hash")).distinct()
+    if combination.count() <= BROADCAST_KEYS:
+        found = found.withColumn("_hash", F.xxhash64("_slots", "_keys")).join(F.broadcast(combination), "_hash", "left_semi")
+    counts = found.groupBy("_slots", "_keys").agg(F.sum("_n").alias("_n"))
+    matched = wanted.join(counts, ["_slots", "_keys"]).groupBy("request_id").agg(F.sum("_n").alias("matched"))
+    return typed_requests.select("request_id").distinct().join(matched, "request_id", "left").select(
+        "request_id", F.coalesce("matched", F.lit(0)).cast("long").alias("matched")
     )
 
-    single = per_request.where(F.col("_nconds") == 1).select(
-        "request_id", F.col("_driver._cnt").alias("matched")
-    )
 
-    # Longer requests: join on the driver condition, check the others on the joined rows.
-    multi = per_request.where(F.col("_nconds") > 1).select(
-        "request_id", F.col("_driver.cond_no").alias("_driver_no")
-    )
-    drivers = multi.withColumnRenamed("_driver_no", "cond_no")
-    # Day keys are built only for date-range drivers, i.e. requests made of date ranges alone.
-    date_driver_keys = (
-        date_conds.join(drivers, ["request_id", "cond_no"], "left_semi")
-        .select(
-            "request_id",
-            "cond_no",
-            "_tag",
-            F.explode_outer(
-                F.when(
-                    F.greatest("date_from", "_dmin") <= F.least("date_to", "_dmax"),
-                    F.sequence(F.greatest("date_from", "_dmin"), F.least("date_to", "_dmax")),
-                )
-            ).alias("_day"),
-        )
-        .where(F.col("_day").isNotNull())
-        .select("request_id", "cond_no", "_tag", F.col("_day").cast("string").alias("_key"))
-    )
-    driver_keys = eq_keys.join(drivers, ["request_id", "cond_no"], "left_semi").unionByName(date_driver_keys)
-    others = (
-        conds.join(multi, "request_id")
-        .where(F.col("cond_no") != F.col("_driver_no"))
-        .groupBy("request_id")
-        .agg(
-            F.collect_list(
-                F.struct(
-                    "_tag",
-                    "kind",
-                    F.when(F.col("kind") == "terms", F.array_distinct("terms")).alias("terms"),
-                    F.when(F.col("number") == 0, F.lit("0.0")).otherwise(F.col("number").cast("string")).alias("num"),
-                    "date_from",
-                    "date_to",
-                )
-            ).alias("_rest")
-        )
-    )
-    pairs = unpivoted.join(req(driver_keys), ["_tag", "_key"]).join(req(others), "request_id")
-
-    def holds(c: Column) -> Column:
-        value = F.element_at(F.col("_vals"), c["_tag"])
-        return F.coalesce(
-            F.when(c["kind"] == "terms", F.array_contains(c["terms"], value))
-            .when(c["kind"] == "numeric", value == c["num"])
-            .otherwise(value.cast("date").between(c["date_from"], c["date_to"])),
-            F.lit(False),
-        )
+def _day_spans(events: DataFrame, days: Mapping[str, Column]) -> dict[str, tuple[int | None, int | None]]:
+    """The first and last day, as days since 1970, that each date field has in the events."""
+    if not days:
+        return {}
+    ends = [f(F.unix_date(c.cast("date"))) for c in days.values() for f in (F.min, F.max)]
+    row = events.agg(*[c.alias(f"_{i}") for i, c in enumerate(ends)]).first()
+    return {tag: (row[2 * i], row[2 * i + 1]) for i, tag in enumerate(days)}
 
-    multi_counts = (
-        pairs.where(F.forall("_rest", holds))
-        .groupBy("request_id")
-        .agg(F.sum("_w").cast("long").alias("matched"))
-    )
-    multi_all = multi.select("request_id").join(multi_counts, "request_id", "left").select(
-        "request_id", F.coalesce("matched", F.lit(0).cast("long")).alias("matched")
+
+def _wanted_combinations(
+    conditions: DataFrame, tags: Sequence[str], number: Mapping[tuple[str, str], int], spans: Mapping[str, tuple]
+) -> DataFrame:
+    """``(request_id, _slots, _keys)``: the combinations of values that pass all conditions of a request."""
+    one = F.when(F.col("number") == 0, F.lit("0.0")).otherwise(F.col("number").cast("string"))
+    equal = F.when(F.col("kind") == "terms", F.array_distinct("terms")).when(F.col("kind") == "numeric", F.array(one))
+    tag = F.concat("kind", F.lit(":"), "field")
+    aggregates = []
+    for i, t in enumerate(tags):
+        own = tag == t
+        aggregates += [
+            F.collect_list(F.when(own, equal)).alias(f"_all{i}"),
+            F.count(F.when(own, 1)).alias(f"_conds{i}"),
+            F.max(F.when(own, F.col("date_from"))).alias(f"_from{i}"),
+            F.min(F.when(own, F.col("date_to"))).alias(f"_to{i}"),
+        ]
+    rows = conditions.groupBy("request_id").agg(*aggregates)
+
+    def keyed(slot: int, values: Column) -> Column:
+        return F.transform(values, lambda v: F.struct(F.lit(slot).alias("slot"), v.cast("string").alias("key")))
+
+    for i, t in enumerate(tags):
+        if t in spans:
+            low, high = (F.date_from_unix_date(F.lit(day).cast("int")) for day in spans[t])
+            first, stop = F.greatest(f"_from{i}", low), F.date_add(F.least(f"_to{i}", high), 1)
+            parts = [keyed(number[t, unit], days) for unit, days in _periods(first, stop).items()]
+            # Without any date in the events, no range has a match.
+            passing = F.when(first < stop, F.concat(*parts)) if spans[t][0] is not None else F.lit(None)
+        else:
+            every = F.col(f"_all{i}")
+            passing = keyed(number[t, ""], F.aggregate(every, F.get(every, F.lit(0)), F.array_intersect))
+        # Explode only what passes: a field without a condition keeps the row, one that nothing passes drops it.
+        kind = "array<struct<slot:int,key:string>>"
+        none = F.array(F.lit(None).cast("struct<slot:int,key:string>"))
+        choice = F.when(F.col(f"_conds{i}") == 0, none).otherwise(passing.cast(kind))
+        rows = rows.withColumn(f"_c{i}", F.explode(choice)).drop(f"_all{i}", f"_conds{i}", f"_from{i}", f"_to{i}")
+    chosen = F.array_compact(F.array(*[f"_c{i}" for i in range(len(tags))]))
+    return rows.select("request_id", chosen.alias("_c")).select(
+        "request_id", F.col("_c.slot").alias("_slots"), F.col("_c.key").alias("_keys")
     )
-    return single.unionByName(multi_all)

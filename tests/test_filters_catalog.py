@@ -262,6 +262,57 @@ def test_request_counts_on_date_edges(spark):
     assert got == want
 
 
+def _join_rows(plan) -> list[int]:
+    """Rows that each join of an executed plan gave."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return _join_rows(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return _join_rows(plan.plan())
+    own = [plan.metrics().apply("numOutputRows").value()] if name.endswith("JoinExec") else []
+    children = plan.children()
+    return own + [n for i in range(children.size()) for n in _join_rows(children.apply(i))]
+
+
+def test_requests_are_not_paired_with_events(spark):
+    # Made-up requests that all events pass: 300 requests times 2,000 events would be 600,000 pairs.
+    events = spark.range(2000).selectExpr("'B' AS side", "'EUR' AS currency", "DATE '2024-01-05' AS trade_date")
+    fields = [("side", "terms"), ("currency", "terms"), ("trade_date", "dates")]
+    typed = spark.range(300).selectExpr(
+        "id AS request_id",
+        "inline(array("
+        "(1, 'side', 'terms', array('B', 'S'), NULL, NULL), (2, 'currency', 'terms', array('EUR'), NULL, NULL),"
+        "(3, 'trade_date', 'dates', NULL, DATE '2023-12-30', DATE '2024-02-02')))"
+        " AS (cond_no, field, kind, terms, date_from, date_to)",
+    ).selectExpr("*", "CAST(NULL AS double) AS number")
+    counts = FL.count_request_matches(typed, events, fields)
+    assert {r.matched for r in counts.collect()} == {2000} and counts.count() == 300
+    assert max(_join_rows(counts._jdf.queryExecution().executedPlan())) <= 2300
+
+
+def test_long_date_ranges_and_conditions_on_one_field(spark):
+    # Made-up events on every fifth day of seven years.
+    first = dt.date(2018, 1, 1)
+    days = [first + dt.timedelta(days=5 * i) for i in range(500)]
+    events = spark.createDataFrame([(d, "B") for d in days], "trade_date date, side string")
+    d = dt.date
+    ranges = [
+        (d(2018, 1, 1), d(2018, 12, 31)), (d(2018, 12, 31), d(2020, 1, 1)), (d(2019, 2, 28), d(2019, 3, 1)),
+        (d(2019, 2, 2), d(2023, 11, 29)), (d(2020, 2, 1), d(2020, 2, 29)), (d(1, 1, 1), d(9999, 12, 31)),
+        (d(2019, 12, 1), d(2021, 1, 31)), (d(2018, 7, 15), d(2019, 1, 1)),
+    ]
+    rows = [(i, 1, "trade_date", "dates", None, None, lo, hi) for i, (lo, hi) in enumerate(ranges)]
+    rows += [(100, 1, "side", "terms", ["B", "S"], None, None, None), (100, 2, "side", "terms", ["B"], None, None, None)]
+    rows += [(101, 1, "side", "terms", ["S"], None, None, None), (101, 2, "side", "terms", ["B"], None, None, None)]
+    typed = spark.createDataFrame(
+        rows,
+        "request_id long, cond_no int, field string, kind string, terms array<string>, number double, date_from date, date_to date",
+    )
+    counts = FL.count_request_matches(typed, events, [("trade_date", "dates"), ("side", "terms")])
+    want = {i: sum(lo <= x <= hi for x in days) for i, (lo, hi) in enumerate(ranges)} | {100: 500, 101: 0}
+    assert {r.request_id: r.matched for r in counts.collect()} == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_catalog_flatten_equals_python_walk(spark, data_root, folder):
     import os
