@@ -27,6 +27,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def remove_folder(spark: SparkSession, made: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, path = _fs(spark, made)
+    fs.delete(path, True)
+
+
 def mark_committed(spark: SparkSession, attempt: str) -> None:
     fs, marker = _fs(spark, f"{attempt}/{MARKER}")
     fs.create(marker, False).close()

@@ -48,3 +48,21 @@ def test_interrupted_part_leaves_every_output_once(spark, data_root, tmp_path, m
         assert read("stream") == read("batch")
     parts = {str(p.parent) for p in (tmp_path / "stream" / "_parts").rglob("_COMMITTED")}
     assert len(parts) == 2
+
+
+def test_parts_do_not_scan_the_lines_of_all_files(spark, data_root, tmp_path):
+    tables = feeds.feed_tables(spark, os.path.join(data_root, "odd"))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    lines = spark.createDataFrame(tables.lines.rdd.mapPartitions(count), tables.lines.schema)
+    third = -(-tables.inbox.count() // 3)
+    ingestor = FeedBatchIngestor(lines, tables.sources, tables.outcomes, str(tmp_path / "stream"), third)
+    ingestor(tables.inbox, 0)
+    assert len(list((tmp_path / "stream" / "_parts").rglob("_COMMITTED"))) == 3
+    # Once to find the order and once to write it.
+    assert read.value <= 2 * tables.lines.count()
