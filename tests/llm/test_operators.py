@@ -334,3 +334,47 @@ def test_documents_of_shared_passages_meet_in_proportion(spark, monkeypatch):
         groups = N.near_duplicates(spark.createDataFrame(rows[:n], "doc_id long, text string"))
         assert groups.where("not kept").isEmpty()
     assert sum(met) <= 1200
+
+
+@pytest.mark.parametrize("percent", [60, 75, 80, 93])
+def test_near_duplicates_of_small_sets_lose_no_link(spark, percent):
+    """Texts made up of few words, so that sets of all sizes differ by as much as the threshold allows."""
+    draw = random.Random(percent)
+    sets = []
+    for family in range(60):
+        base = [f"w{family}x{i}" for i in range(draw.randint(2, 16))]
+        for _ in range(3):
+            sets.append({w if draw.random() < 0.93 else f"{w}y{draw.randint(0, 1)}" for w in base[draw.randint(0, 1) :]} | {"the"})
+    home = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                low, high = sorted((home[i], home[j]))
+                home = [low if h == high else h for h in home]
+    docs = spark.createDataFrame([(i, " ".join(sorted(s))) for i, s in enumerate(sets)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle=1, percent=percent).collect()}
+    assert found == dict(enumerate(home))
+
+
+def test_near_copies_of_one_text_meet_in_proportion(spark, monkeypatch):
+    """A large group of made-up near copies, some too far apart to be similar, costs few pairs per document."""
+    from ledgerline.llm import near_duplicates as N
+
+    met = []
+    possible = N._possible
+    monkeypatch.setattr(N, "_possible", lambda pairs, *rest: met.append(pairs.distinct().count()) or possible(pairs, *rest))
+    base, rows = invented(7, 150).split(), []
+    for i in range(800):
+        edited = list(base)
+        for at in random.Random(i).sample(range(150), 1 + i % 9):
+            edited[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(edited)))
+    groups = N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=4)
+    sets = [{tuple(w[i : i + 4]) for i in range(147)} for w in (text.split() for _, text in rows)]
+    near, rest = [0], set(range(1, 800))
+    for i in near:
+        found = {j for j in rest if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+        near += found
+        rest -= found
+    assert {r.doc_id for r in groups.where("component_id = 0").collect()} == set(near)
+    assert sum(met) <= 800
